@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvane.plans import forecast as fc
+from skyvane.operators import payloads as pl
 from skyvane.plans import predictions as pr
+from skyvane.plans import weather as wx
 from skyvane.sources.tables import WeatherTables
 
 
@@ -115,3 +117,103 @@ def prediction_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of missing hours between predicted hours per site."""
     t = WeatherTables(spark, base_dir)
     return pr.prediction_gaps(t.predictions, t.sites)
+
+
+def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First problem found in every stored response."""
+    t = WeatherTables(spark, base_dir)
+    return pl.validate_payloads(t.payloads, t.catalog)
+
+
+def newest_payload_per_spec(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest stored response per fetch specification."""
+    return pl.newest_per_spec(WeatherTables(spark, base_dir).payloads)
+
+
+def expand_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid stored series as rows per step and variable in local time."""
+    t = WeatherTables(spark, base_dir)
+    return pl.expand_valid_series(t.payloads, t.catalog)
+
+
+def current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored current-conditions response as rows per variable."""
+    t = WeatherTables(spark, base_dir)
+    return pl.expand_current(t.payloads, t.catalog)
+
+
+def payload_local_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Local start and end time and step count of every stored response."""
+    return pl.payload_local_bounds(WeatherTables(spark, base_dir).payloads)
+
+
+def plan_weather_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch specification of every distinct weather request."""
+    t = WeatherTables(spark, base_dir)
+    return wx.plan_weather_requests(t.weather_requests, t.catalog, t.sites)
+
+
+def weather_request_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One status per weather request with the dataset, resolution and payload used."""
+    t = WeatherTables(spark, base_dir)
+    return wx.weather_request_status(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def weather_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every weather request answered as rows per step and variable, with a status."""
+    t = WeatherTables(spark, base_dir)
+    return wx.weather_series(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def select_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answered series rows limited to the fields each request listed."""
+    t = WeatherTables(spark, base_dir)
+    series = wx.weather_series(t.weather_requests, t.payloads, t.catalog, t.sites)
+    return wx.select_fields(series, t.weather_requests)
+
+
+def plan_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Specifications that need fetching because no fresh response was stored."""
+    t = WeatherTables(spark, base_dir)
+    return wx.plan_fetches(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def weather_request_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather requests per local day, dataset, resolution and outcome."""
+    t = WeatherTables(spark, base_dir)
+    return wx.weather_request_mix(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def payload_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests answered by each stored response."""
+    t = WeatherTables(spark, base_dir)
+    return wx.payload_reuse(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def api_type_fallback_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dataset names that silently fell back to forecast."""
+    return wx.api_type_fallback_report(WeatherTables(spark, base_dir).weather_requests)
+
+
+def weather_series_hourly_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly answers, one column per catalog variable."""
+    t = WeatherTables(spark, base_dir)
+    return wx.wide_series(t.weather_requests, t.payloads, t.catalog, t.sites, "hourly")
+
+
+def weather_series_daily_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily answers, one column per catalog variable."""
+    t = WeatherTables(spark, base_dir)
+    return wx.wide_series(t.weather_requests, t.payloads, t.catalog, t.sites, "daily")
+
+
+def weather_series_minutely_15_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-hour answers, one column per catalog variable."""
+    t = WeatherTables(spark, base_dir)
+    return wx.wide_series(t.weather_requests, t.payloads, t.catalog, t.sites, "minutely_15")
+
+
+def current_conditions_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-conditions answers, one column per catalog variable."""
+    t = WeatherTables(spark, base_dir)
+    return wx.current_conditions_wide(t.weather_requests, t.payloads, t.catalog, t.sites)
