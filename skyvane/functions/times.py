@@ -14,9 +14,8 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Offset of the service's local clock (UTC+7) in seconds.
 LOCAL_OFFSET_S = 7 * 3600
 
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DMY = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+_THREE_PARTS = r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,4}$"
+_COMPACT = r"^[0-9]{8}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,9 +23,11 @@ def _col(c: Column | str) -> Column:
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """Strict calendar date from text parts, null when impossible."""
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    """Calendar date from integer parts, null when impossible (31 February, month 13)."""
+    ts = F.try_make_timestamp_ntz(
+        year.cast("int"), month.cast("int"), day.cast("int"), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return ts.cast("date")
 
 
 def parse_day_first(col: Column | str, iso_day_first: bool = False) -> Column:
@@ -34,23 +35,24 @@ def parse_day_first(col: Column | str, iso_day_first: bool = False) -> Column:
 
     ``/`` and ``.`` become ``-``; the whole text is then tried as
     ``yyyy-M-d``, ``d-M-yyyy``, ``M-d-yyyy`` and ``yyyyMMdd`` in that order
-    and the first valid date wins.  Years have four digits.  With
+    and the first valid date wins.  Years have exactly four digits.  With
     ``iso_day_first`` a year-first text is read as ``yyyy-d-M`` before
     ``yyyy-M-d``, as a day-first parser would.
     """
     s = F.translate(_col(col), "/.", "--")
-    y1, m1, d1 = (F.regexp_extract(s, _YMD, i) for i in (1, 2, 3))
-    a2, b2, y2 = (F.regexp_extract(s, _DMY, i) for i in (1, 2, 3))
-    yc, mc, dc = (F.regexp_extract(s, _COMPACT, i) for i in (1, 2, 3))
-    year_first = F.when(s.rlike(_YMD), _ymd(y1, m1, d1))
-    candidates = [year_first]
+    parts = F.split(s, "-")
+    p0, p1, p2 = parts[0], parts[1], parts[2]
+    three = s.rlike(_THREE_PARTS)
+    year_first = three & (F.length(p0) == 4) & (F.length(p2) <= 2)
+    year_last = three & (F.length(p0) <= 2) & (F.length(p2) == 4)
+    candidates = [F.when(year_first, _ymd(p0, p1, p2))]
     if iso_day_first:
-        candidates.insert(0, F.when(s.rlike(_YMD), _ymd(y1, d1, m1)))
-    is_dmy = s.rlike(_DMY)
+        candidates.insert(0, F.when(year_first, _ymd(p0, p2, p1)))
+    compact = s.rlike(_COMPACT)
     candidates += [
-        F.when(is_dmy, _ymd(y2, b2, a2)),
-        F.when(is_dmy, _ymd(y2, a2, b2)),
-        F.when(s.rlike(_COMPACT), _ymd(yc, mc, dc)),
+        F.when(year_last, _ymd(p2, p1, p0)),
+        F.when(year_last, _ymd(p2, p0, p1)),
+        F.when(compact, _ymd(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))),
     ]
     return F.coalesce(*candidates)
 

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyvane.plans import forecast as fc
 from skyvane.operators import payloads as pl
+from skyvane.plans import accuracy as ac
+from skyvane.plans import demand as dm
 from skyvane.plans import predictions as pr
+from skyvane.plans import reports as rp
+from skyvane.plans import series as se
 from skyvane.plans import weather as wx
 from skyvane.sources.tables import WeatherTables
 
@@ -217,3 +221,186 @@ def current_conditions_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-conditions answers, one column per catalog variable."""
     t = WeatherTables(spark, base_dir)
     return wx.current_conditions_wide(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def load_model_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each accuracy report parses and what run it describes."""
+    return rp.load_model_reports(WeatherTables(spark, base_dir).model_reports)
+
+
+def model_report_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy reports flattened to one row per run, variable and model."""
+    return rp.model_report_metrics(WeatherTables(spark, base_dir).model_reports)
+
+
+def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate temperature percentiles per site name and model."""
+    return pr.approx_temperature_quantiles(WeatherTables(spark, base_dir).predictions)
+
+
+def site_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed hourly values at named sites from stored archive responses."""
+    t = WeatherTables(spark, base_dir)
+    return ac.site_observations(t.payloads, t.catalog, t.sites)
+
+
+def model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error measures per variable and model against observations."""
+    t = WeatherTables(spark, base_dir)
+    return ac.model_accuracy(spark, t.predictions, t.payloads, t.catalog, t.sites)
+
+
+def model_bias_by_province_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model errors per site and month."""
+    t = WeatherTables(spark, base_dir)
+    return ac.model_bias_by_province_month(t.predictions, t.payloads, t.catalog, t.sites)
+
+
+def model_skill_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best model per site and variable."""
+    t = WeatherTables(spark, base_dir)
+    return ac.model_skill_ranking(t.predictions, t.payloads, t.catalog, t.sites)
+
+
+def daily_from_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Local-day figures rolled up from stored hourly series."""
+    t = WeatherTables(spark, base_dir)
+    return se.daily_from_hourly(t.payloads, t.catalog)
+
+
+def daily_hourly_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider daily figures compared with hourly roll-ups."""
+    t = WeatherTables(spark, base_dir)
+    return se.daily_hourly_consistency(t.payloads, t.catalog)
+
+
+def rolling_24h_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 24-hour mean temperature per location and hour."""
+    t = WeatherTables(spark, base_dir)
+    return se.rolling_24h_temperature(t.payloads, t.catalog)
+
+
+def wet_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive wet hours per location."""
+    t = WeatherTables(spark, base_dir)
+    return se.wet_spells(t.payloads, t.catalog)
+
+
+def hourly_change_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sudden hour-to-hour temperature jumps."""
+    t = WeatherTables(spark, base_dir)
+    return se.hourly_change_anomalies(t.payloads, t.catalog)
+
+
+def daylight_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daylight duration against sunset minus sunrise."""
+    t = WeatherTables(spark, base_dir)
+    return se.daylight_check(t.payloads, t.catalog)
+
+
+def weather_code_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly weather codes per nearest site and month."""
+    t = WeatherTables(spark, base_dir)
+    return se.weather_code_frequency(t.payloads, t.catalog, t.sites)
+
+
+def wind_rose(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wind direction sectors and speed bands per nearest site."""
+    t = WeatherTables(spark, base_dir)
+    return se.wind_rose(t.payloads, t.catalog, t.sites)
+
+
+def latest_current_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest stored current conditions per location."""
+    t = WeatherTables(spark, base_dir)
+    return se.latest_current_conditions(t.payloads, t.catalog)
+
+
+def absent_variables_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Absent variables per dataset and resolution."""
+    t = WeatherTables(spark, base_dir)
+    return se.absent_variables_report(t.payloads, t.catalog)
+
+
+def malformed_payloads_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored responses per dataset, resolution and problem."""
+    t = WeatherTables(spark, base_dir)
+    return se.malformed_payloads_report(t.payloads, t.catalog)
+
+
+def request_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups per local day and outcome."""
+    t = WeatherTables(spark, base_dir)
+    return dm.request_status_daily(t.requests, t.sites, t.predictions)
+
+
+def province_demand_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups per site and requested hour."""
+    t = WeatherTables(spark, base_dir)
+    return dm.province_demand_hourly(t.requests, t.sites, t.predictions)
+
+
+def request_lead_time_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far ahead clients ask, per site."""
+    t = WeatherTables(spark, base_dir)
+    return dm.request_lead_time_profile(t.requests, t.sites)
+
+
+def coordinate_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups per coordinate class."""
+    t = WeatherTables(spark, base_dir)
+    return dm.coordinate_quality_report(t.requests, t.sites)
+
+
+def far_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups more than 50 km from their nearest site."""
+    t = WeatherTables(spark, base_dir)
+    return dm.far_requests(t.requests, t.sites)
+
+
+def site_catchment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups and points snapping to each site."""
+    t = WeatherTables(spark, base_dir)
+    return dm.site_catchment(t.requests, t.sites)
+
+
+def nearest_neighbor_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's nearest other site."""
+    return dm.nearest_neighbor_sites(WeatherTables(spark, base_dir).sites)
+
+
+def site_distance_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between every ordered pair of sites."""
+    return dm.site_distance_matrix(WeatherTables(spark, base_dir).sites)
+
+
+def check_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites that break a validity rule."""
+    return dm.check_sites(WeatherTables(spark, base_dir).sites)
+
+
+def check_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-resolution catalog summary and checks."""
+    return dm.check_catalog(WeatherTables(spark, base_dir).catalog)
+
+
+def requested_field_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each field name is asked for, per log."""
+    t = WeatherTables(spark, base_dir)
+    return dm.requested_field_popularity(t.requests, t.weather_requests)
+
+
+def request_copies_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and re-delivered copies per log and local day."""
+    t = WeatherTables(spark, base_dir)
+    return dm.request_copies_report(t.requests, t.weather_requests)
+
+
+def approx_distinct_points_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct coordinate pairs per local day."""
+    return dm.approx_distinct_points_daily(WeatherTables(spark, base_dir).requests)
+
+
+def approx_top_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most frequently requested raw coordinate pairs."""
+    return dm.approx_top_coordinates(WeatherTables(spark, base_dir).requests)

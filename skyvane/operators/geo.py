@@ -1,47 +1,84 @@
 """Nearest named site for every point, by great-circle distance.
 
-The site table is a small fixed dimension (a few dozen named points).  It is
-folded into one array by a scalar subquery, which Spark evaluates once and
-ships to every task as a literal, so matching is a narrow projection: no
-join, no shuffle and no point-by-site pairs ever materialise, and a hot
-point (such as the default location) costs no more than any other row.
+The site table is a small fixed dimension (a few dozen named points).  Up to
+``MAX_INLINE_SITES`` sites are read once when the plan is built and unrolled
+into one code-generated ``least(...)`` expression with the per-site
+trigonometry folded into constants, so matching is a narrow projection:
+no join, no shuffle, no point-by-site pairs, and a hot point (such as the
+default location) costs no more than any other row.  Larger site tables
+(up to ``MAX_SITES``) are folded into an array by a scalar subquery and
+searched with a higher-order function instead, which is slower per row but
+keeps the plan small.
+
+Candidates are compared on the haversine term
+``a = sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)``, which grows with
+distance, and the distance is computed once for the winner; equal ``a``
+means equal distance, and the lower ``site_ord`` wins such a tie.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.functions.geo import haversine_km, is_finite
-from skyvane.operators.sizing import require_small
+from skyvane.functions.geo import EARTH_RADIUS_KM, haversine_km, is_finite
+
+# Sites unrolled into the expression; beyond this the array search is used.
+MAX_INLINE_SITES = 500
+# Upper bound on any site table: its array is embedded in every task.
+MAX_SITES = 20_000
+
+
+def _a_term(rlat1: Column, rlon1: Column, coslat1: Column, rlat2: Column, rlon2: Column, coslat2: Column) -> Column:
+    a = F.pow(F.sin((rlat2 - rlat1) / 2), 2) + coslat1 * coslat2 * F.pow(F.sin((rlon2 - rlon1) / 2), 2)
+    return F.greatest(F.least(a, F.lit(1.0)), F.lit(0.0))
+
 
-# Upper bound on sites embedded in each task; the cost per point is linear in it.
-MAX_SITES = 10_000
+def _distance_from_a(a: Column) -> Column:
+    return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
-def site_array(sites: DataFrame) -> Column:
-    """All sites as one array column, evaluated once as a scalar subquery."""
+def site_arrays(sites: DataFrame) -> Column:
+    """Sites ordered by site_ord as one struct of parallel arrays (scalar subquery)."""
+    ordered = F.array_sort(
+        F.collect_list(F.struct("site_ord", "province", F.radians("lat").alias("rlat"), F.radians("lon").alias("rlon")))
+    )
     return sites.select(
-        F.collect_list(F.struct("site_ord", "province", "lat", "lon"))
+        F.struct(
+            F.transform(ordered, lambda s: s["site_ord"]).alias("ords"),
+            F.transform(ordered, lambda s: s["province"]).alias("names"),
+            F.transform(ordered, lambda s: s["rlat"]).alias("rlat"),
+            F.transform(ordered, lambda s: s["rlon"]).alias("rlon"),
+            F.transform(ordered, lambda s: F.cos(s["rlat"])).alias("coslat"),
+        )
     ).scalar()
 
 
-def nearest_site_struct(lat: Column, lon: Column, sites_arr: Column) -> Column:
-    """Struct ``(distance_km, site_ord, province)`` of the nearest site.
-
-    ``array_min`` over structs orders by distance, then by ``site_ord``, so the
-    lower declaration order wins an exact tie.  Null unless both coordinates
-    are finite.
-    """
-    candidates = F.transform(
-        sites_arr,
-        lambda s: F.struct(
-            haversine_km(lat, lon, s["lat"], s["lon"]).alias("distance_km"),
-            s["site_ord"].alias("site_ord"),
-            s["province"].alias("province"),
-        ),
+def _inline_terms(lat: Column, lon: Column, rows: list) -> tuple[Column, Column, Column]:
+    """(a per site, site_ord per site, province per site) with site constants folded."""
+    rlat1, rlon1 = F.radians(lat), F.radians(lon)
+    coslat1 = F.cos(rlat1)
+    terms = []
+    for r in rows:
+        rlat2, rlon2 = math.radians(r["lat"]), math.radians(r["lon"])
+        terms.append(
+            _a_term(rlat1, rlon1, coslat1, F.lit(rlat2), F.lit(rlon2), F.lit(math.cos(rlat2)))
+        )
+    ords = F.array(*[F.lit(r["site_ord"]) for r in rows])
+    names = F.array(*[F.lit(r["province"]) for r in rows])
+    return F.array(*terms), ords, names
+
+
+def _array_terms(lat: Column, lon: Column, arrays: Column) -> tuple[Column, Column, Column]:
+    rlat1, rlon1 = F.radians(lat), F.radians(lon)
+    coslat1 = F.cos(rlat1)
+    a = F.transform(
+        F.arrays_zip(arrays["rlat"], arrays["rlon"], arrays["coslat"]),
+        lambda s: _a_term(rlat1, rlon1, coslat1, s["0"], s["1"], s["2"]),
     )
-    return F.when(is_finite(lat) & is_finite(lon), F.array_min(candidates))
+    return a, arrays["ords"], arrays["names"]
 
 
 def with_nearest_site(
@@ -49,21 +86,42 @@ def with_nearest_site(
     sites: DataFrame,
     lat: str = "latitude",
     lon: str = "longitude",
-    max_sites: int = MAX_SITES,
 ) -> DataFrame:
     """Add ``site_ord``, ``province`` and ``distance_km`` of the nearest site.
 
     Rows with a non-finite coordinate get nulls.  There is no distance limit:
-    any finite point gets a site.
+    any finite point gets a site.  Sites are searched in ``site_ord`` order
+    and ``array_position`` returns the first minimum, so ties go to the
+    lower ``site_ord``.
     """
-    require_small(sites, max_sites, "site table")
-    # A subquery cannot sit inside a lambda, so the array is projected first.
-    near = nearest_site_struct(F.col(lat), F.col(lon), F.col("_sites"))
-    return df.withColumn("_sites", site_array(sites)).withColumn("_near", near).select(
-        *[c for c in df.columns],
-        F.col("_near.site_ord").alias("site_ord"),
-        F.col("_near.province").alias("province"),
-        F.col("_near.distance_km").alias("distance_km"),
+    la, lo = F.col(lat), F.col(lon)
+    finite = is_finite(la) & is_finite(lo)
+    rows = sites.select("site_ord", "province", "lat", "lon").orderBy("site_ord").limit(MAX_INLINE_SITES + 1).collect()
+    if len(rows) <= MAX_INLINE_SITES:
+        if rows:
+            a, ords, names = _inline_terms(la, lo, rows)
+        else:
+            a = F.array().cast("array<double>")
+            ords, names = F.array().cast("array<int>"), F.array().cast("array<string>")
+        out = df.withColumn("_a", F.when(finite, a))
+    else:
+        n = sites.limit(MAX_SITES + 1).count()
+        if n > MAX_SITES:
+            raise ValueError(f"site table has more than {MAX_SITES} rows; it must stay a small dimension")
+        # A subquery cannot sit inside a lambda, so the arrays are projected first.
+        out = df.withColumn("_sites", site_arrays(sites))
+        a, ords, names = _array_terms(la, lo, F.col("_sites"))
+        out = out.withColumn("_a", F.when(finite, a)).withColumn("_ords", ords).withColumn("_names", names)
+        ords, names = F.col("_ords"), F.col("_names")
+    out = out.withColumn("_m", F.array_min("_a")).withColumn(
+        "_i", F.when(F.col("_m").isNotNull(), F.array_position("_a", F.col("_m")).cast("int"))
+    )
+    found = F.col("_i").isNotNull()
+    return out.select(
+        *df.columns,
+        F.when(found, F.element_at(ords, F.col("_i"))).alias("site_ord"),
+        F.when(found, F.element_at(names, F.col("_i"))).alias("province"),
+        F.when(found, _distance_from_a(F.col("_m"))).alias("distance_km"),
     )
 
 
@@ -73,13 +131,12 @@ def site_distance_pairs(sites: DataFrame) -> DataFrame:
     The site table is a bounded dimension, so the pairs are produced by
     exploding the site array on each site row rather than by a join.
     """
-    require_small(sites, MAX_SITES, "site table")
-    arr = site_array(sites)
+    n = sites.limit(MAX_SITES + 1).count()
+    if n > MAX_SITES:
+        raise ValueError(f"site table has more than {MAX_SITES} rows; it must stay a small dimension")
+    arr = sites.select(F.collect_list(F.struct("site_ord", "lat", "lon"))).scalar()
     return sites.select(
-        F.col("site_ord").alias("site_a"),
-        F.col("lat"),
-        F.col("lon"),
-        F.explode(arr).alias("b"),
+        F.col("site_ord").alias("site_a"), "lat", "lon", F.explode(arr).alias("b")
     ).select(
         "site_a",
         F.col("b.site_ord").alias("site_b"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyvane.functions.times import epoch_to_local
-from skyvane.operators.sizing import broadcast_if_small
 
 SERIES_RESOLUTIONS = ["daily", "hourly", "minutely_15"]
 CURRENT = "current"
@@ -50,7 +49,7 @@ def _with_catalog(payloads: DataFrame, catalog: DataFrame, variables: list[str]
         cat = cat.withColumn(
             "catalog_vars", F.filter("catalog_vars", lambda c: F.array_contains(wanted, c["variable"]))
         )
-    return payloads.join(broadcast_if_small(cat), "resolution", "left")
+    return payloads.join(cat, "resolution", "left")
 
 
 def step_count(time_start: Column, time_end: Column, step_s: Column) -> Column:

@@ -1,30 +1,17 @@
-"""Size checks for the small dimension tables that are broadcast."""
+"""Reading small dimension tables (sites, catalog) at plan-building time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-# Largest dimension table (sites, catalog) this library broadcasts.  Both are
-# fixed, hand-maintained lists of a few dozen rows; the bound is generous.
-MAX_BROADCAST_ROWS = 100_000
 
+def collect_small(df: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """Rows of a table that must stay a small dimension, in one bounded job.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table's row count.
-
-    Above the bound the table is returned without a hint, so Spark plans a
-    shuffle join (and adaptive execution may still broadcast it at run time).
+    At most ``max_rows + 1`` rows ever reach the driver; more than
+    ``max_rows`` fails fast instead of growing the plan.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def require_small(df: DataFrame, max_rows: int, what: str) -> None:
-    """Fail fast when a table meant to be a small dimension is not."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(
-            f"{what} has more than {max_rows} rows; it is embedded in every task "
-            "and must stay a small dimension table"
-        )
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; it must stay a small dimension table")
+    return rows

@@ -28,7 +28,7 @@ from skyvane.operators.payloads import (
     with_validation,
 )
 from skyvane.operators.requests import distinct_requests, with_coordinates
-from skyvane.operators.sizing import broadcast_if_small, require_small
+from skyvane.operators.sizing import collect_small
 
 # Datasets the provider serves; any other requested name falls back to forecast.
 DATASETS = ["forecast", "archive", "air_quality"]
@@ -60,10 +60,8 @@ def plan_requests(weather_requests: DataFrame, catalog: DataFrame, sites: DataFr
     the resolution's ``variables``, ``resolution_known``, ``bad_parameter``
     and ``valid``.
     """
-    cat = broadcast_if_small(
-        catalog_by_resolution(catalog).select(
-            "resolution", F.transform("catalog_vars", lambda c: c["variable"]).alias("variables")
-        )
+    cat = catalog_by_resolution(catalog).select(
+        "resolution", F.transform("catalog_vars", lambda c: c["variable"]).alias("variables")
     )
     req = with_coordinates(distinct_requests(weather_requests), sites)
     fd, fd_bad = _day_count(F.col("forecast_days"))
@@ -161,10 +159,8 @@ def weather_request_status(
 ) -> DataFrame:
     """One status row per request with the dataset, resolution and payload used."""
     out = request_outcomes(weather_requests, payloads, catalog, sites)
-    cat_vars = broadcast_if_small(
-        catalog_by_resolution(catalog).select(
-            "resolution", F.transform("catalog_vars", lambda c: c["variable"]).alias("all_vars")
-        )
+    cat_vars = catalog_by_resolution(catalog).select(
+        "resolution", F.transform("catalog_vars", lambda c: c["variable"]).alias("all_vars")
     )
     out = out.join(cat_vars, "resolution", "left")
     return out.select(
@@ -333,12 +329,10 @@ def _catalog_variables(catalog: DataFrame, resolution: str) -> list[tuple[int, s
     Column names must be known when the plan is built, so the small catalog
     is read here, like the values of a pivot.
     """
-    require_small(catalog, 100_000, "variable catalog")
-    rows = (
-        catalog.where(F.col("resolution") == resolution)
-        .select("position", "variable", "is_int64")
-        .orderBy("position")
-        .collect()
+    rows = collect_small(
+        catalog.where(F.col("resolution") == resolution).select("position", "variable", "is_int64").orderBy("position"),
+        10_000,
+        "variable catalog",
     )
     return [(r["position"], r["variable"], bool(r["is_int64"])) for r in rows]
 

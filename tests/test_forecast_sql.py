@@ -1,0 +1,16 @@
+"""Forecast jobs against their reference SQL on the shared test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from skyvane import jobs
+from skyvane.plans.oracles import reference_sql
+from tests.compare import assert_same
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), SQL[name], sf001)
