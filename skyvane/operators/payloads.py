@@ -131,10 +131,14 @@ def expand_valid_series(
     ``variables`` restricts the catalog before expansion, so only the
     needed arrays are exploded.
     """
-    carry = carry or []
     p = with_validation(payloads, catalog, variables).where(
         F.col("valid") & F.col("resolution").isin(SERIES_RESOLUTIONS) & (F.col("n_steps") > 0)
     )
+    return series_rows(p, carry or [])
+
+
+def series_rows(p: DataFrame, carry: list[str]) -> DataFrame:
+    """Explode already validated series payloads (with ``catalog_vars`` and ``n_steps``)."""
     entries = F.transform(
         "catalog_vars",
         lambda c: F.struct(
@@ -146,22 +150,22 @@ def expand_valid_series(
     per_var = p.select(
         "payload_id", *carry, "time_start", "step_s", "utc_offset_s", "n_steps", F.inline(entries)
     )
+    # Integer-valued arrays are read through double, which holds epoch seconds
+    # exactly; one element type lets a single posexplode serve every variable.
     n = F.col("n_steps").cast("int")
-    longs = F.transform(
-        F.coalesce(F.col("entry.longs"), F.array_repeat(F.lit(None).cast("long"), n)),
-        lambda x: F.struct(F.lit(None).cast("double").alias("value"), x.alias("int_value")),
-    )
-    floats = F.transform(
-        F.coalesce(F.col("entry.floats"), F.array_repeat(F.lit(None).cast("float"), n)),
-        lambda x: F.struct(
-            F.nanvl(x.cast("double"), F.lit(None).cast("double")).alias("value"),
-            F.lit(None).cast("long").alias("int_value"),
-        ),
+    present = F.when(F.col("is_int64"), F.col("entry.longs").cast("array<double>")).otherwise(
+        F.col("entry.floats").cast("array<double>")
     )
-    values = F.when(F.col("is_int64"), longs).otherwise(floats)
+    values = F.coalesce(present, F.array_repeat(F.lit(None).cast("double"), n))
     exploded = per_var.select(
-        "payload_id", *carry, "time_start", "step_s", "utc_offset_s", "variable",
-        F.posexplode(values).alias("step_index", "v"),
+        "payload_id", *carry, "time_start", "step_s", "utc_offset_s", "variable", "is_int64",
+        F.posexplode(values).alias("step_index", "x"),
+    ).select(
+        "payload_id", *carry, "time_start", "step_s", "utc_offset_s", "variable", "step_index",
+        F.struct(
+            F.when(~F.col("is_int64"), F.nanvl(F.col("x"), F.lit(None).cast("double"))).alias("value"),
+            F.when(F.col("is_int64"), F.col("x").cast("long")).alias("int_value"),
+        ).alias("v"),
     )
     return exploded.select(
         "payload_id",

@@ -23,8 +23,8 @@ from skyvane.operators.payloads import (
     SPEC_COLUMNS,
     catalog_by_resolution,
     expand_current,
-    expand_valid_series,
     newest_per_spec,
+    series_rows,
     with_validation,
 )
 from skyvane.operators.requests import distinct_requests, with_coordinates
@@ -184,21 +184,25 @@ def weather_series(
 ) -> DataFrame:
     """Rows per request, time step and variable; one null-step row for other outcomes.
 
-    Each chosen payload is expanded once and joined to the requests it
-    answers on ``payload_id``; a payload shared by many requests (the hot
-    default location) is handled by adaptive skew splitting of the join.
+    Each answered request is joined to its one chosen payload first and
+    expanded after the join, so the join stays one-to-one and the (large)
+    expanded rows never take part in a join or a broadcast.  A payload
+    shared by many requests (the hot default location) only skews the
+    request side, which adaptive execution splits.
     """
     out = request_outcomes(weather_requests, payloads, catalog, sites)
-    used = out.where(F.col("status") == "ok").select("payload_id").distinct()
-    chosen = payloads.join(used, "payload_id", "left_semi")
-    series = expand_valid_series(chosen, catalog).select("payload_id", "local_ts", "variable", "value", "int_value")
-    current = expand_current(chosen, catalog).select(
-        "payload_id", "local_ts", "variable", "value", F.lit(None).cast("long").alias("int_value")
-    )
-    rows = series.unionByName(current)
     has_rows = (F.col("status") == "ok") & F.coalesce(F.col("n_steps") > 0, F.lit(False))
-    answered = out.where(has_rows).select("request_id", "status", "dataset", "resolution", "payload_id")
-    expanded = answered.join(rows, "payload_id").select(*SERIES_COLUMNS)
+    answered = out.where(has_rows).select("request_id", "status", "payload_id", "n_steps")
+    with_payload = answered.join(payloads, "payload_id")
+    carry = ["request_id", "status", "dataset", "resolution"]
+    series_payloads = with_payload.where(F.col("resolution") != CURRENT).join(
+        catalog_by_resolution(catalog), "resolution"
+    )
+    series = series_rows(series_payloads, carry).select(*SERIES_COLUMNS)
+    current = expand_current(with_payload, catalog, carry=carry).select(
+        "request_id", "status", "dataset", "resolution", "local_ts", "variable", "value",
+        F.lit(None).cast("long").alias("int_value"),
+    )
     empty = out.where(~has_rows).select(
         "request_id",
         "status",
@@ -209,7 +213,7 @@ def weather_series(
         F.lit(None).cast("double").alias("value"),
         F.lit(None).cast("long").alias("int_value"),
     )
-    return expanded.unionByName(empty)
+    return series.unionByName(current).unionByName(empty)
 
 
 def select_fields(series: DataFrame, weather_requests: DataFrame) -> DataFrame:
@@ -337,11 +341,13 @@ def _catalog_variables(catalog: DataFrame, resolution: str) -> list[tuple[int, s
     return [(r["position"], r["variable"], bool(r["is_int64"])) for r in rows]
 
 
-def _wide_value(pos: int, is_int64: bool, step: Column) -> Column:
+def _wide_array(pos: int, is_int64: bool, n: Column) -> Column:
+    """One variable's values as a full-length array (nulls when absent, NaN as null)."""
     entry = F.get(F.col("variables"), F.lit(pos))
     if is_int64:
-        return F.get(entry["longs"], step)
-    return F.nanvl(F.get(entry["floats"], step).cast("double"), F.lit(None).cast("double"))
+        return F.coalesce(entry["longs"], F.array_repeat(F.lit(None).cast("long"), n))
+    doubles = F.coalesce(entry["floats"].cast("array<double>"), F.array_repeat(F.lit(None).cast("double"), n))
+    return F.transform(doubles, lambda x: F.nanvl(x, F.lit(None).cast("double")))
 
 
 def wide_series(
@@ -360,31 +366,20 @@ def wide_series(
     out = request_outcomes(weather_requests, payloads, catalog, sites).where(
         (F.col("status") == "ok") & (F.col("resolution") == resolution)
     )
-    used = out.select("payload_id").distinct()
-    chosen = payloads.join(used, "payload_id", "left_semi").where(F.col("resolution") == resolution)
-    n = F.greatest(
-        F.coalesce(
-            F.when(
-                F.col("step_s") > 0,
-                F.ceil((F.col("time_end") - F.col("time_start")) / F.col("step_s")),
-            ),
-            F.lit(0),
-        ),
-        F.lit(0),
-    ).cast("int")
-
-    def step_row(i: Column) -> Column:
-        ts = F.timestamp_add(
-            "SECOND",
-            F.col("time_start") + i.cast("long") * F.col("step_s") + F.col("utc_offset_s"),
-            F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-        )
-        return F.struct(ts.alias("local_ts"), *[_wide_value(p, b, i).alias(v) for p, v, b in spec])
-
-    steps = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    rows = chosen.select("payload_id", F.inline(F.transform(steps, step_row)))
-    names = [v for _, v, _ in spec]
-    return out.select("request_id", "payload_id").join(rows, "payload_id").select("request_id", "local_ts", *names)
+    nonempty = out.where(F.col("n_steps") > 0)
+    chosen = nonempty.select("request_id", "payload_id", "n_steps").join(payloads.drop("resolution"), "payload_id")
+    n = F.col("n_steps").cast("int")
+    columns = [F.sequence(F.lit(0), n - 1)] + [_wide_array(p, b, n) for p, _, b in spec]
+    # arrays_zip turns the per-variable arrays into one struct per step; inline
+    # then emits the steps without copying the payload into every row.
+    rows = chosen.select("request_id", "time_start", "step_s", "utc_offset_s", F.inline(F.arrays_zip(*columns)))
+    rows = rows.toDF("request_id", "time_start", "step_s", "utc_offset_s", "i", *[v for _, v, _ in spec])
+    local_ts = F.timestamp_add(
+        "SECOND",
+        F.col("time_start") + F.col("i").cast("long") * F.col("step_s") + F.col("utc_offset_s"),
+        F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
+    )
+    return rows.select("request_id", local_ts.alias("local_ts"), *[F.col(v) for _, v, _ in spec])
 
 
 def current_conditions_wide(
@@ -395,18 +390,16 @@ def current_conditions_wide(
     out = request_outcomes(weather_requests, payloads, catalog, sites).where(
         (F.col("status") == "ok") & (F.col("resolution") == CURRENT)
     )
-    chosen = payloads.join(out.select("payload_id").distinct(), "payload_id", "left_semi")
+    chosen = out.select("request_id", "payload_id").join(payloads, "payload_id")
     cols = [
         F.nanvl(F.get(F.col("variables"), F.lit(p))["scalar"].cast("double"), F.lit(None).cast("double")).alias(v)
         for p, v, _ in spec
     ]
     rows = chosen.select(
-        "payload_id",
+        "request_id",
         F.timestamp_add(
             "SECOND", F.col("time_start") + F.col("utc_offset_s"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
         ).alias("local_ts"),
         *cols,
     )
-    return out.select("request_id", "payload_id").join(rows, "payload_id").select(
-        "request_id", "local_ts", *[v for _, v, _ in spec]
-    )
+    return rows
