@@ -7,6 +7,8 @@ collect or write it (see ``skyvane.sources.sinks``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvane.plans import forecast as fc
@@ -18,6 +20,9 @@ from skyvane.plans import reports as rp
 from skyvane.plans import series as se
 from skyvane.plans import weather as wx
 from skyvane.sources.tables import WeatherTables
+from skyvane.streaming import payload_store as st_store
+from skyvane.streaming import requests as st_req
+from skyvane.streaming.common import fresh_run_dir, read_batches, run_available
 
 
 def forecast_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,3 +409,61 @@ def approx_distinct_points_daily(spark: SparkSession, base_dir: str) -> DataFram
 def approx_top_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most frequently requested raw coordinate pairs."""
     return dm.approx_top_coordinates(WeatherTables(spark, base_dir).requests)
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    return st_req.output_paths(fresh_run_dir(spark, job))
+
+
+def forecast_at_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast lookups answered by a restartable stream over the request log."""
+    t = WeatherTables(spark, base_dir)
+    out, ckpt = _stream_run(spark, "forecast_at_stream")
+    q = st_req.start_forecast_stream(
+        spark, os.path.join(base_dir, "requests.parquet"), t.sites, t.predictions, out, ckpt
+    )
+    run_available(q)
+    return read_batches(spark, out, fc.forecast_at(t.requests.limit(0), t.sites, t.predictions))
+
+
+def request_status_windows_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups per ten-minute arrival window and status, kept by a stream."""
+    t = WeatherTables(spark, base_dir)
+    out, ckpt = _stream_run(spark, "request_status_windows_stream")
+    q = st_req.start_status_windows_stream(
+        spark, os.path.join(base_dir, "requests.parquet"), t.sites, t.predictions, out, ckpt
+    )
+    run_available(q)
+    empty = st_req.window_counts(fc.answered_requests(t.requests.limit(0), t.sites, t.predictions))
+    return st_req.merged_window_counts(read_batches(spark, out, empty))
+
+
+def weather_series_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather requests answered by a restartable stream over the weather request log."""
+    t = WeatherTables(spark, base_dir)
+    out, ckpt = _stream_run(spark, "weather_series_stream")
+    q = st_req.start_weather_series_stream(
+        spark, os.path.join(base_dir, "weather_requests.parquet"), t.payloads, t.catalog, t.sites, out, ckpt
+    )
+    run_available(q)
+    empty = wx.weather_series(t.weather_requests.limit(0), t.payloads, t.catalog, t.sites)
+    return read_batches(spark, out, empty)
+
+
+def ingest_payloads_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest stored response per specification, kept by a stream over the payloads."""
+    store, ckpt = _stream_run(spark, "ingest_payloads_stream")
+    q = st_store.start_payload_store_stream(spark, os.path.join(base_dir, "payloads.parquet"), store, ckpt)
+    run_available(q)
+    return st_store.read_store(spark, store)
+
+
+def export_weather_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather answers rendered as the service's JSON records."""
+    t = WeatherTables(spark, base_dir)
+    return wx.export_weather_records(t.weather_requests, t.payloads, t.catalog, t.sites)
+
+
+def payload_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age and freshness of the newest response per specification at the latest fetch."""
+    return wx.payload_freshness(WeatherTables(spark, base_dir).payloads)

@@ -1,86 +1,52 @@
 """Nearest named site for every point, by great-circle distance.
 
-The site table is a small fixed dimension (a few dozen named points).  It is
-folded, in ``site_ord`` order, into parallel arrays of precomputed
-trigonometry by a scalar subquery that Spark evaluates once and ships to
-every task as a literal.  Each point then scans the arrays with a compact
-higher-order expression, so matching is a narrow projection: no join, no
+The site table is a small fixed dimension (a few dozen named points).  It
+is read once when the plan is built (bounded by ``MAX_SITES``) and shipped
+inside the task closure, so matching is a narrow projection: no join, no
 shuffle, no point-by-site pairs, and a hot point (such as the default
 location) costs no more than any other row.
 
-The match is produced by a generator (``inline`` of a one-row array), which
-filters cannot be pushed through; the optimizer therefore never copies the
-search into pushed-down predicates, and it runs once per row.
-
-Candidates are compared on the haversine term
+Each Arrow batch of points is scanned against all sites with vectorised
+numpy: the argmin of the haversine term
 ``a = sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)``, which grows with
-distance; the distance is computed once for the winner.  ``array_position``
-returns the first minimum, so an exact tie goes to the lower ``site_ord``.
+distance.  ``argmin`` returns the first minimum over sites in ``site_ord``
+order, so an exact tie goes to the lower ``site_ord``.  The distance to the
+chosen site is then computed by the Spark expression ``haversine_km``.
+
+Why not a pure Spark expression: Spark evaluates higher-order functions
+(``transform`` over a site array) interpreted, at several microseconds per
+comparison, and an expression unrolled over every site exceeds the 64 KB
+generated-method limit once Catalyst fuses it into an aggregate.  A
+cross join with the sites would materialise every point-site pair.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.functions.geo import EARTH_RADIUS_KM, haversine_km, is_finite
+from skyvane.functions.geo import haversine_km
 from skyvane.operators.sizing import collect_small
 
-# Upper bound on the site table: its arrays are embedded in every task.
+# Upper bound on the site table, which travels with every task.
 MAX_SITES = 20_000
 
 
-def _a_term(rlat1: Column, rlon1: Column, coslat1: Column, rlat2: Column, rlon2: Column, coslat2: Column) -> Column:
-    a = F.pow(F.sin((rlat2 - rlat1) / 2), 2) + coslat1 * coslat2 * F.pow(F.sin((rlon2 - rlon1) / 2), 2)
-    return F.greatest(F.least(a, F.lit(1.0)), F.lit(0.0))
-
-
-def _distance_from_a(a: Column) -> Column:
-    return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
-
-
-def check_site_count(sites: DataFrame) -> None:
-    """Fail fast when the site table is not a small dimension."""
-    if len(sites.limit(MAX_SITES + 1).select("site_ord").collect()) > MAX_SITES:
-        raise ValueError(f"site table has more than {MAX_SITES} rows; it must stay a small dimension")
-
-
-def site_arrays(sites: DataFrame) -> Column:
-    """Sites ordered by site_ord as parallel arrays (one scalar subquery)."""
-    ordered = F.array_sort(
-        F.collect_list(F.struct("site_ord", "province", F.radians("lat").alias("rlat"), F.radians("lon").alias("rlon")))
-    )
-    return sites.select(
-        F.struct(
-            F.transform(ordered, lambda s: s["site_ord"]).alias("ords"),
-            F.transform(ordered, lambda s: s["province"]).alias("names"),
-            F.transform(ordered, lambda s: s["rlat"]).alias("rlat"),
-            F.transform(ordered, lambda s: s["rlon"]).alias("rlon"),
-            F.transform(ordered, lambda s: F.cos(s["rlat"])).alias("coslat"),
-        )
-    ).scalar()
-
-
-def a_terms(lat: Column, lon: Column, arrays: Column) -> Column:
-    """The haversine term ``a`` of the point against every site, in site_ord order."""
-    rlat1, rlon1 = F.radians(lat), F.radians(lon)
-    coslat1 = F.cos(rlat1)
-    return F.transform(
-        arrays["rlat"],
-        lambda rlat2, i: _a_term(rlat1, rlon1, coslat1, rlat2, arrays["rlon"][i], arrays["coslat"][i]),
-    )
-
-
-NEAREST_TYPE = "struct<site_ord:int,province:string,distance_km:double>"
+NEAREST_TYPE = "struct<site_ord:int,province:string,lat:double,lon:double>"
 
 # Cells of the (points x sites) distance block computed at once per batch.
 _BLOCK_CELLS = 2_000_000
 
 
 def _nearest_udf(ords: np.ndarray, names: list[str], lat_deg: np.ndarray, lon_deg: np.ndarray):
-    """Vectorised nearest-site scan over Arrow batches (sites in site_ord order)."""
+    """Vectorised nearest-site scan over Arrow batches (sites in site_ord order).
+
+    Returns the chosen site (ord, name and point); the distance itself is
+    computed afterwards by the Spark expression, so it never depends on how
+    rows were batched.
+    """
     rlat2 = np.radians(lat_deg)
     rlon2 = np.radians(lon_deg)
     cos2 = np.cos(rlat2)
@@ -92,7 +58,6 @@ def _nearest_udf(ords: np.ndarray, names: list[str], lat_deg: np.ndarray, lon_de
         lo = lon.to_numpy(dtype="float64", na_value=np.nan)
         n = len(la)
         site = np.full(n, -1, dtype="int64")
-        best = np.full(n, np.nan)
         ok = np.isfinite(la) & np.isfinite(lo)
         if len(ords):
             rows = np.flatnonzero(ok)
@@ -103,20 +68,20 @@ def _nearest_udf(ords: np.ndarray, names: list[str], lat_deg: np.ndarray, lon_de
                 g1 = np.radians(lo[idx])[:, None]
                 a = np.sin((rlat2 - r1) / 2) ** 2 + np.cos(r1) * cos2 * np.sin((rlon2 - g1) / 2) ** 2
                 np.clip(a, 0.0, 1.0, out=a)
-                k = np.argmin(a, axis=1)  # first minimum: the lower site_ord wins a tie
-                site[idx] = k
-                best[idx] = a[np.arange(len(idx)), k]
+                site[idx] = np.argmin(a, axis=1)  # first minimum: the lower site_ord wins a tie
         found = site >= 0
-        dist = np.where(found, 2 * EARTH_RADIUS_KM * np.arctan2(np.sqrt(best), np.sqrt(1 - best)), np.nan)
+        pick = np.maximum(site, 0)
         out = pd.DataFrame(
             {
-                "site_ord": pd.array(np.where(found, ords[np.maximum(site, 0)] if len(ords) else 0, 0), dtype="Int32"),
-                "province": np.where(found, names_arr[np.maximum(site, 0)] if len(ords) else None, None),
-                "distance_km": dist,
+                "site_ord": pd.array(ords[pick] if len(ords) else np.zeros(n, "int64"), dtype="Int32"),
+                "province": names_arr[pick] if len(ords) else np.full(n, None, dtype=object),
+                "lat": lat_deg[pick] if len(ords) else np.full(n, np.nan),
+                "lon": lon_deg[pick] if len(ords) else np.full(n, np.nan),
             }
         )
         out.loc[~found, "site_ord"] = pd.NA
-        out.loc[~found, "distance_km"] = np.nan
+        out.loc[~found, "province"] = None
+        out.loc[~found, ["lat", "lon"]] = np.nan
         return out
 
     return nearest
@@ -148,12 +113,13 @@ def with_nearest_site(
         ords, names, np.array([r["lat"] for r in rows], dtype="float64"), np.array([r["lon"] for r in rows], dtype="float64")
     )
     out = df.withColumn("_near", udf(F.col(lat).cast("double"), F.col(lon).cast("double")))
-    distance = F.col("_near.distance_km")
+    found = F.col("_near.site_ord").isNotNull()
+    distance = haversine_km(F.col(lat), F.col(lon), F.col("_near.lat"), F.col("_near.lon"))
     return out.select(
         *df.columns,
         F.col("_near.site_ord").alias("site_ord"),
         F.col("_near.province").alias("province"),
-        F.when(~F.isnan(distance), distance).alias("distance_km"),
+        F.when(found, distance).alias("distance_km"),
     )
 
 
@@ -163,7 +129,7 @@ def site_distance_pairs(sites: DataFrame) -> DataFrame:
     The site table is a bounded dimension, so the pairs are produced by
     exploding the site array on each site row rather than by a join.
     """
-    check_site_count(sites)
+    collect_small(sites.select("site_ord"), MAX_SITES, "site table")
     arr = sites.select(F.collect_list(F.struct("site_ord", "lat", "lon"))).scalar()
     return sites.select(
         F.col("site_ord").alias("site_a"), "lat", "lon", F.explode(arr).alias("b")

@@ -20,6 +20,7 @@ from skyvane.functions.geo import is_finite
 from skyvane.functions.times import local_day
 from skyvane.operators.payloads import (
     CURRENT,
+    SERIES_RESOLUTIONS,
     SPEC_COLUMNS,
     catalog_by_resolution,
     expand_current,
@@ -403,3 +404,86 @@ def current_conditions_wide(
         *cols,
     )
     return rows
+
+
+def _record_meta() -> Column:
+    finite = lambda c: F.when(is_finite(F.col(c)), F.col(c)).alias(c)  # NaN/inf have no JSON form
+    return F.struct(
+        finite("latitude"),
+        finite("longitude"),
+        F.col("api_type").alias("api_used"),
+        F.col("resolution").alias("interval"),
+        F.col("fields").alias("client_requested_fields"),
+    )
+
+
+def export_weather_records(
+    weather_requests: DataFrame, payloads: DataFrame, catalog: DataFrame, sites: DataFrame
+) -> DataFrame:
+    """Each weather request's answer as the service's JSON record.
+
+    ``ok``: ``{status: success, data: [...], meta}``, with ``data`` in time
+    order, one object per step holding ``date`` and every catalog variable
+    in catalog order (nulls written, never NaN).  Otherwise
+    ``{status: error, reason: <status>}``.  Each answered request is joined
+    to its one payload and its records are zipped from the arrays, so no
+    rows are regrouped.
+    """
+    status = weather_request_status(weather_requests, payloads, catalog, sites)
+    steps = with_validation(payloads, catalog).select("payload_id", "n_steps")
+    opts = {"ignoreNullFields": "false"}
+    parts = [
+        status.where(F.col("status") != "ok").select(
+            "request_id",
+            F.to_json(F.struct(F.lit("error").alias("status"), F.col("status").alias("reason")), opts).alias("record"),
+        )
+    ]
+    resolutions = [r["resolution"] for r in collect_small(catalog.select("resolution").distinct(), 100, "catalog")]
+    for resolution in sorted(resolutions):
+        spec = _catalog_variables(catalog, resolution)
+        ok = status.where((F.col("status") == "ok") & (F.col("resolution") == resolution))
+        joined = ok.join(steps, "payload_id").join(
+            payloads.select("payload_id", "time_start", "step_s", "utc_offset_s", "variables"), "payload_id"
+        )
+        if resolution == CURRENT:
+            values = [
+                F.nanvl(F.get(F.col("variables"), F.lit(p))["scalar"].cast("double"), F.lit(None).cast("double")).alias(v)
+                for p, v, _ in spec
+            ]
+            date = F.timestamp_add(
+                "SECOND", F.col("time_start") + F.col("utc_offset_s"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+            ).cast("string")
+            data = F.array(F.struct(date.alias("date"), *values))
+        else:
+            n = F.greatest(F.col("n_steps"), F.lit(0)).cast("int")
+            dates = F.transform(
+                F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
+                lambda i: F.timestamp_add(
+                    "SECOND",
+                    F.col("time_start") + i.cast("long") * F.col("step_s") + F.col("utc_offset_s"),
+                    F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
+                ).cast("string"),
+            )
+            arrays = [dates.alias("date")] + [_wide_array(p, b, n).alias(v) for p, v, b in spec]
+            data = F.when(n > 0, F.arrays_zip(*arrays)).otherwise(F.array())
+        record = F.struct(F.lit("success").alias("status"), data.alias("data"), _record_meta().alias("meta"))
+        parts.append(joined.select("request_id", F.to_json(record, opts).alias("record")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def payload_freshness(payloads: DataFrame, as_of=None) -> DataFrame:
+    """Age of the newest stored response per specification at ``as_of``.
+
+    ``as_of`` defaults to the latest ``fetched_at`` (a scalar subquery), and
+    only responses fetched by then count.  Fresh means under an hour old.
+    """
+    moment = F.lit(as_of).cast("timestamp") if as_of is not None else payloads.select(F.max("fetched_at")).scalar()
+    seen = payloads.where(F.col("fetched_at") <= moment)
+    newest = newest_per_spec(seen)
+    age = F.floor((F.unix_micros(moment) - F.unix_micros(F.col("fetched_at"))) / 1_000_000).cast("long")
+    return newest.select(
+        *SPEC_COLUMNS, "payload_id", age.alias("age_s"), (age < FRESH_FOR_S).alias("fresh")
+    )
