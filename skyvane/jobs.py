@@ -15,6 +15,7 @@ from skyvane.plans import forecast as fc
 from skyvane.operators import payloads as pl
 from skyvane.plans import accuracy as ac
 from skyvane.plans import demand as dm
+from skyvane.plans import models as md
 from skyvane.plans import predictions as pr
 from skyvane.plans import reports as rp
 from skyvane.plans import series as se
@@ -467,3 +468,23 @@ def export_weather_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age and freshness of the newest response per specification at the latest fetch."""
     return wx.payload_freshness(WeatherTables(spark, base_dir).payloads)
+
+
+def train_forecast_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the three models per variable on site history and save them."""
+    t = WeatherTables(spark, base_dir)
+    model_dir = fresh_run_dir(spark, "train_forecast_models")
+    return md.train_forecast_models(spark, t.payloads, t.catalog, t.sites, model_dir)
+
+
+def forecast_with_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide hourly predictions of freshly trained models for every site."""
+    t = WeatherTables(spark, base_dir)
+    return md.forecast_with_trained_models(t.payloads, t.catalog, t.sites)
+
+
+def write_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of freshly trained models, written as a report file."""
+    t = WeatherTables(spark, base_dir)
+    path = os.path.join(fresh_run_dir(spark, "write_model_report"), "metrics.json")
+    return md.write_model_report(spark, t.payloads, t.catalog, t.sites, path)
