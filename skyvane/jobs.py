@@ -2,7 +2,8 @@
 
 Each job reads the tables it needs from ``base_dir`` with declared schemas
 and returns the lazily planned result; the caller decides whether to show,
-collect or write it (see ``skyvane.sources.sinks``).
+collect or write it (see ``skyvane.sources.sinks`` and ``write_weather_answers``
+below).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from skyvane.plans import predictions as pr
 from skyvane.plans import reports as rp
 from skyvane.plans import series as se
 from skyvane.plans import weather as wx
+from skyvane.sources import sinks
 from skyvane.sources.tables import WeatherTables
 from skyvane.streaming import payload_store as st_store
 from skyvane.streaming import requests as st_req
@@ -488,3 +490,16 @@ def write_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = WeatherTables(spark, base_dir)
     path = os.path.join(fresh_run_dir(spark, "write_model_report"), "metrics.json")
     return md.write_model_report(spark, t.payloads, t.catalog, t.sites, path)
+
+
+def write_weather_answers(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[str, str]:
+    """Answer every weather request and store statuses and series rows as tables."""
+    t = WeatherTables(spark, base_dir)
+    statuses = wx.weather_request_status(t.weather_requests, t.payloads, t.catalog, t.sites)
+    series = wx.weather_series(t.weather_requests, t.payloads, t.catalog, t.sites)
+    return sinks.write_weather_answers(statuses, series, out_dir)
+
+
+def write_forecast_records(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Answer every prediction lookup and store the JSON records as JSON-lines files."""
+    sinks.write_records(export_forecast_records(spark, base_dir), out_dir)
