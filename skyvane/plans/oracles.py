@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``<job>.sql`` file beside the plan modules reads the service's tables
+Each ``<job>.sql`` file beside the plan and operator modules reads the service's tables
 as views named after them and is written independently of the Spark plan
 (window ranking instead of ``min_by``, explicit cross products instead of
 folded expressions), so the tests can compare the two.
@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGES = [Path(__file__).parent, Path(__file__).parent.parent / "operators"]
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file in this package."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Job name -> SQL text, for every ``.sql`` file in the plans and operators packages."""
+    return {p.stem: p.read_text() for pkg in _PACKAGES for p in sorted(pkg.glob("*.sql"))}

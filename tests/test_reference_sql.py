@@ -1,4 +1,4 @@
-"""Forecast jobs against their reference SQL on the shared test tables."""
+"""Jobs against their reference SQL on the shared test tables and on the odd copy."""
 
 from __future__ import annotations
 
@@ -14,3 +14,8 @@ SQL = reference_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), SQL[name], sf001)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), SQL[name], odd)
