@@ -137,8 +137,16 @@ def expand_valid_series(
     return series_rows(p, carry or [])
 
 
-def series_rows(p: DataFrame, carry: list[str]) -> DataFrame:
-    """Explode already validated series payloads (with ``catalog_vars`` and ``n_steps``)."""
+def series_rows(p: DataFrame, carry: list[str], spread_by: list[str] | None = None) -> DataFrame:
+    """Explode already validated series payloads (with ``catalog_vars`` and ``n_steps``).
+
+    ``spread_by`` hash-distributes the per-variable rows (one array each)
+    before they are exploded.  Callers whose rows repeat one payload many
+    times (every request of the hot default location shares its response)
+    pass it so the expansion is spread over all tasks instead of running in
+    the one task that read the shared payload; the arrays shuffled are
+    several times smaller than the rows they expand into.
+    """
     entries = F.transform(
         "catalog_vars",
         lambda c: F.struct(
@@ -150,6 +158,8 @@ def series_rows(p: DataFrame, carry: list[str]) -> DataFrame:
     per_var = p.select(
         "payload_id", *carry, "time_start", "step_s", "utc_offset_s", "n_steps", F.inline(entries)
     )
+    if spread_by:
+        per_var = per_var.repartition(*spread_by)
     # Integer-valued arrays are read through double, which holds epoch seconds
     # exactly; one element type lets a single posexplode serve every variable.
     n = F.col("n_steps").cast("int")

@@ -199,7 +199,7 @@ def weather_series(
     series_payloads = with_payload.where(F.col("resolution") != CURRENT).join(
         catalog_by_resolution(catalog), "resolution"
     )
-    series = series_rows(series_payloads, carry).select(*SERIES_COLUMNS)
+    series = series_rows(series_payloads, carry, spread_by=["request_id", "variable"]).select(*SERIES_COLUMNS)
     current = expand_current(with_payload, catalog, carry=carry).select(
         "request_id", "status", "dataset", "resolution", "local_ts", "variable", "value",
         F.lit(None).cast("long").alias("int_value"),
@@ -360,15 +360,21 @@ def wide_series(
 ) -> DataFrame:
     """Ok requests of one series resolution: a row per step, a column per variable.
 
-    Each chosen payload's arrays are read position by position into one row
-    per step (no regrouping), then joined to the requests it answers.
+    Each request is joined to its chosen payload, the joined rows are spread
+    by request (a shared payload would otherwise expand inside the one task
+    that read it), and the arrays are read position by position into one
+    row per step (no regrouping).
     """
     spec = _catalog_variables(catalog, resolution)
     out = request_outcomes(weather_requests, payloads, catalog, sites).where(
         (F.col("status") == "ok") & (F.col("resolution") == resolution)
     )
     nonempty = out.where(F.col("n_steps") > 0)
-    chosen = nonempty.select("request_id", "payload_id", "n_steps").join(payloads.drop("resolution"), "payload_id")
+    chosen = (
+        nonempty.select("request_id", "payload_id", "n_steps")
+        .join(payloads.select("payload_id", "time_start", "step_s", "utc_offset_s", "variables"), "payload_id")
+        .repartition("request_id")
+    )
     n = F.col("n_steps").cast("int")
     columns = [F.sequence(F.lit(0), n - 1)] + [_wide_array(p, b, n) for p, _, b in spec]
     # arrays_zip turns the per-variable arrays into one struct per step; inline
@@ -426,8 +432,8 @@ def export_weather_records(
     order, one object per step holding ``date`` and every catalog variable
     in catalog order (nulls written, never NaN).  Otherwise
     ``{status: error, reason: <status>}``.  Each answered request is joined
-    to its one payload and its records are zipped from the arrays, so no
-    rows are regrouped.
+    to its one payload, spread by request, and its records are zipped from
+    the arrays, so no rows are regrouped.
     """
     status = weather_request_status(weather_requests, payloads, catalog, sites)
     steps = with_validation(payloads, catalog).select("payload_id", "n_steps")
@@ -442,8 +448,10 @@ def export_weather_records(
     for resolution in sorted(resolutions):
         spec = _catalog_variables(catalog, resolution)
         ok = status.where((F.col("status") == "ok") & (F.col("resolution") == resolution))
-        joined = ok.join(steps, "payload_id").join(
-            payloads.select("payload_id", "time_start", "step_s", "utc_offset_s", "variables"), "payload_id"
+        joined = (
+            ok.join(steps, "payload_id")
+            .join(payloads.select("payload_id", "time_start", "step_s", "utc_offset_s", "variables"), "payload_id")
+            .repartition("request_id")
         )
         if resolution == CURRENT:
             values = [
