@@ -117,16 +117,25 @@ def hour_grid(history: DataFrame, sites: DataFrame) -> DataFrame:
     return with_features(grid)
 
 
-def apply_models(fitted: dict[tuple[str, str], PipelineModel], grid: DataFrame) -> DataFrame:
-    """The wide prediction table: province, datetime text and the twelve model columns."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    scored = assembler.transform(grid)
-    for (variable, model), pipeline in fitted.items():
+def score_rows(fitted: dict[tuple[str, str], PipelineModel], rows: DataFrame) -> DataFrame:
+    """``rows`` (with the feature columns) plus one ``{variable}_{model}`` prediction per fitted model."""
+    scored = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    for pipeline in fitted.values():
         scored = pipeline.stages[-1].transform(scored)
+    return scored.drop("features")
+
+
+def apply_models(fitted: dict[tuple[str, str], PipelineModel], grid: DataFrame) -> DataFrame:
+    """The wide prediction table: province, datetime text and the twelve model columns.
+
+    The zoneless hour is rendered with a string cast, which never shifts it
+    the way zone-aware formatting can inside a daylight-saving gap.
+    """
+    scored = score_rows(fitted, grid)
     columns = [f"{v}_{m}" for v in PREDICTED_VARIABLES for m in MODELS]
     return scored.select(
         "province",
-        F.date_format(F.col("local_ts"), "yyyy-MM-dd HH:00:00").alias("datetime"),
+        F.col("local_ts").cast("string").alias("datetime"),
         *[F.col(c).cast("double").alias(c) for c in columns],
     )
 
@@ -137,7 +146,7 @@ def forecast_with_trained_models(payloads: DataFrame, catalog: DataFrame, sites:
     return apply_models(fit_models(history), hour_grid(history, sites))
 
 
-def _scores(scored: DataFrame) -> DataFrame:
+def model_scores(scored: DataFrame) -> DataFrame:
     """MAE, RMSE and R^2 per (variable, model) over scored held-out rows."""
     entries = F.array(
         *[
@@ -186,12 +195,9 @@ def write_model_report(
     train = history.where(epoch <= cutoff)
     test = history.where(epoch > cutoff)
     fitted = fit_models(train)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    scored = assembler.transform(test)
-    for pipeline in fitted.values():
-        scored = pipeline.stages[-1].transform(scored)
+    scored = score_rows(fitted, test)
     # Twelve score rows, one per (variable, model).
-    scores = {(r["variable"], r["model"]): r for r in _scores(scored).collect()}
+    scores = {(r["variable"], r["model"]): r for r in model_scores(scored).collect()}
     rounded = lambda x: None if x is None else round(x, 4)  # report precision
     metrics = {
         v: {
