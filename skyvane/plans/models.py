@@ -64,8 +64,10 @@ def site_history(payloads: DataFrame, catalog: DataFrame, sites: DataFrame) -> D
 def fit_models(history: DataFrame) -> dict[tuple[str, str], PipelineModel]:
     """One fitted pipeline per (variable, model), each on the hours where the variable is observed.
 
-    The assembled history is persisted for the twelve fits (lost blocks are
-    recomputed from lineage) and released afterwards.
+    A variable with no observed hour gets no models; scoring then gives
+    null predictions for it.  The assembled history is persisted for the
+    twelve fits (lost blocks are recomputed from lineage) and released
+    afterwards.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     assembled = assembler.transform(history).persist()
@@ -73,6 +75,8 @@ def fit_models(history: DataFrame) -> dict[tuple[str, str], PipelineModel]:
     try:
         for variable in PREDICTED_VARIABLES:
             rows = assembled.where(F.col(variable).isNotNull())
+            if rows.isEmpty():
+                continue
             for model in MODELS:
                 pipeline = Pipeline(stages=[_regressor(model, variable, f"{variable}_{model}")])
                 fitted[(variable, model)] = pipeline.fit(rows)
@@ -88,12 +92,19 @@ def train_forecast_models(
     history = site_history(payloads, catalog, sites)
     fitted = fit_models(history)
     rows = []
-    for (variable, model), pipeline in fitted.items():
-        path = os.path.join(model_dir, f"{variable}__{model}")
-        # Saved with its feature assembler, so a loaded model scores raw feature columns.
-        full = PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), pipeline.stages[-1]])
-        full.write().overwrite().save(path)
-        rows.append((variable, model, path))
+    for variable in PREDICTED_VARIABLES:
+        for model in MODELS:
+            pipeline = fitted.get((variable, model))
+            if pipeline is None:
+                rows.append((variable, model, None))
+                continue
+            path = os.path.join(model_dir, f"{variable}__{model}")
+            # Saved with its feature assembler, so a loaded model scores raw feature columns.
+            full = PipelineModel(
+                stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), pipeline.stages[-1]]
+            )
+            full.write().overwrite().save(path)
+            rows.append((variable, model, path))
     described = spark.createDataFrame(rows, "variable string, model string, model_path string")
     counts = history.select(
         F.inline(
@@ -102,7 +113,9 @@ def train_forecast_models(
             )
         )
     ).groupBy("variable").agg(F.count_if("has").alias("n_train_rows"))
-    return described.join(counts, "variable", "left").select("variable", "model", "n_train_rows", "model_path")
+    return described.join(counts, "variable", "left").select(
+        "variable", "model", F.coalesce(F.col("n_train_rows"), F.lit(0)).alias("n_train_rows"), "model_path"
+    )
 
 
 def hour_grid(history: DataFrame, sites: DataFrame) -> DataFrame:
@@ -122,6 +135,10 @@ def score_rows(fitted: dict[tuple[str, str], PipelineModel], rows: DataFrame) ->
     scored = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     for pipeline in fitted.values():
         scored = pipeline.stages[-1].transform(scored)
+    for variable in PREDICTED_VARIABLES:
+        for model in MODELS:
+            if (variable, model) not in fitted:
+                scored = scored.withColumn(f"{variable}_{model}", F.lit(None).cast("double"))
     return scored.drop("features")
 
 
