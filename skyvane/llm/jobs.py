@@ -11,7 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyvane.llm.chat import formatted, trained_text, turns_of
 from skyvane.llm.decontamination import contamination
+from skyvane.llm.language_model import corpus_scores
+from skyvane.llm.line_rules import base_failed, cleaned_lines, keeps_enough
+from skyvane.llm.main_text import main_text
 from skyvane.llm.near_duplicates import near_duplicates
 from skyvane.llm.packing import pack
 from skyvane.llm.personal_data import BASE_KINDS, personal_spans
@@ -32,6 +36,12 @@ def _held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def main_text_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page: the text of its article."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how many emails, IP addresses, cards and phone numbers it holds, and where."""
 
@@ -59,6 +69,34 @@ def contamination_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def language_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how usual its word order is among all documents."""
+    return corpus_scores(_table(spark, base_dir, "documents"))
+
+
+def line_rules_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: figures about its words and lines, and whether it is kept after line cleaning."""
+    rows = _table(spark, base_dir, "documents").select("doc_id", cleaned_lines("text").alias("found"))
+    figures = [f"found.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return rows.select(
+        "doc_id", *figures, base_failed("found").alias("base_failed"), (~base_failed("found") & keeps_enough("found")).alias("kept")
+    )
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Per conversation: its turns and its text under the loss mask, read back from the formatted text."""
+    rows = formatted(turns).withColumns({"turns": turns_of("formatted"), "trained": trained_text("formatted", "loss_spans")})
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return rows.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the group of near copies, by pairs of words, that it belongs to."""
     return near_duplicates(_table(spark, base_dir, "documents"), width=2)

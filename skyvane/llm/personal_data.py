@@ -22,7 +22,7 @@ BASE_KINDS = KINDS[:4]
 CUES = (
     "account", "api_key", "apikey", "customer id", "iban", "licence no", "license no", "passport", "passwd", "password",
     "secret", "social security", "ssn", "tax id", "token", "user id",
-)
+)
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
