@@ -30,7 +30,7 @@ def failed_rule(line: bytes) -> str | None:
     """The rule that a line with words fails: `boilerplate`, `navigation`, `punctuation`, or none.
 
     Boilerplate holds one of the known phrases among at most 40 words. Navigation has a separator
-    for every fifth word. Punctuation is wrong if a line of three or more words does not end like a
+    for every fifth word. Punctuation is wrong if a line of 3 to 20 words does not end like a
     sentence, or if symbols or exclamation marks follow every third word.
     """
     words = line.split()
@@ -40,7 +40,7 @@ def failed_rule(line: bytes) -> str | None:
     if n >= 5 and 5 * sum(word in _SEPARATORS for word in words) >= n:
         return "navigation"
     marks = sum(word.endswith((b"!", *(SYMBOLS[i : i + 1] for i in range(len(SYMBOLS))))) for word in words)
-    if n >= 3 and (not words[-1].endswith(_TERMINAL) or 3 * marks >= n):
+    if n >= 3 and (3 * marks >= n or n <= 20 and not words[-1].endswith(_TERMINAL)):
         return "punctuation"
     return None
 
@@ -79,9 +79,7 @@ def cleaned_lines(text: str) -> Column:
     @F.arrow_udf(_RESULT)
     def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = [
-                _figures((t or "").encode(), len(t or "")) for t in texts.to_pylist()
-            ]
+            rows = [_figures((t or "").encode(), len(t or "")) for t in texts.to_pylist()]
             columns = list(zip(*rows, strict=True)) if rows else [()] * 7
             numbers = [pa.array(c, pa.int64()) for c in columns[:-1]]
             yield pa.StructArray.from_arrays([*numbers, pa.array(columns[-1], pa.binary()).cast(pa.string())], [*_FIELDS, "text"])
