@@ -8,9 +8,11 @@ that remain are filled with cuts of the documents that follow.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -23,17 +25,18 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 GROUP = 32
 MARGIN = 64
-MAX_CACHED_CHUNKS = 400_000
+MAX_CACHED_CHUNKS = 800_000
 _CHUNK = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
+@functools.cache
 def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """Encodes texts to little-endian unsigned 32-bit ids with the byte-level BPE file at `path`.
 
     The vocabulary's split pattern never joins a word with white space after it, so texts are
     encoded word by word, each with the white space before it, and repeated words come from a
-    bounded cache. Texts with rarer kinds of white space are encoded whole. Strings that look like
+    bounded cache that a worker keeps from task to task. Texts with rarer kinds of white space are encoded whole. Strings that look like
     special tokens are ordinary text.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -44,7 +47,7 @@ def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     known: dict[str, bytes] = {}
 
     def as_bytes(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(texts: list[str]) -> list[bytes]:
         out = []
