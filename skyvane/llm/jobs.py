@@ -27,8 +27,8 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def _held_out(doc_id: str) -> Column:

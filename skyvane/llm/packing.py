@@ -8,9 +8,9 @@ that remain are filled with cuts of the documents that follow.
 
 from __future__ import annotations
 
+import base64
 import functools
 import heapq
-import os
 import re
 from array import array
 from collections import deque
@@ -25,44 +25,40 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 GROUP = 32
 MARGIN = 64
-MAX_CACHED_CHUNKS = 800_000
+MAX_CACHED_CHUNKS = 300_000
+# How byte-level BPE vocabularies of this kind split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
 @functools.cache
 def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Encodes texts to little-endian unsigned 32-bit ids with the byte-level BPE file at `path`.
+    """Encodes texts to little-endian unsigned 32-bit ids with the byte-level BPE ranks at `path`.
 
-    The vocabulary's split pattern never joins a word with white space after it, so texts are
-    encoded word by word, each with the white space before it, and repeated words come from a
-    bounded cache that a worker keeps from task to task. Texts with rarer kinds of white space are encoded whole. Strings that look like
-    special tokens are ordinary text.
+    The split pattern never joins a word with white space after it, so texts are encoded word by
+    word, each with the white space before it, and repeated words come from a bounded cache that a
+    worker keeps from task to task. Texts with rarer kinds of white space are encoded whole.
+    Strings that look like special tokens are ordinary text.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def as_bytes(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    class Known(dict):
+        def __missing__(self, chunk: str) -> bytes:
+            if len(self) >= MAX_CACHED_CHUNKS:
+                self.clear()
+            ids = self[chunk] = array("I", encoding.encode_ordinary(chunk)).tobytes()
+            return ids
+
+    known = Known()
 
     def encode(texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if _OTHER_SPACE.search(text):
-                out += as_bytes([text])
-                continue
-            chunks = _CHUNK.findall(text)
-            new = list(set(chunks).difference(known))
-            if len(known) + len(new) > MAX_CACHED_CHUNKS:
-                known.clear()
-                new = list(set(chunks))
-            known.update(zip(new, as_bytes(new), strict=True))
-            out.append(b"".join(map(known.__getitem__, chunks)))
-        return out
+        chunks = ([text] if _OTHER_SPACE.search(text) else _CHUNK.findall(text) for text in texts)
+        return [b"".join(map(known.__getitem__, parts)) for parts in chunks]
 
     return encode
 
