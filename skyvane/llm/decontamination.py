@@ -1,7 +1,8 @@
 """Removal of benchmark passages from training documents, with built-in Spark functions only.
 
-Benchmark texts are cut into windows of 13 normalised words, which are broadcast as a hash set.
-Every window of every document is looked up in it; the lookup compares the words themselves.
+Benchmark texts are cut into windows of 13 normalised words. The hashes of the windows' first words
+form a set that every task holds, and each position of every document is looked up in it. Where it
+hits, the whole window is compared, word by word, with the windows of the benchmark.
 """
 
 from __future__ import annotations
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 WINDOW = 13
 MAX_BROADCAST_WINDOWS = 1_000_000
+MAX_ANCHORS = 20_000
+_ANCHOR = 4
 _BLOCK = 1000
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same for texts that still have capitals.
+_RAW_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def normalised_words(text: str) -> Column:
@@ -22,18 +27,29 @@ def normalised_words(text: str) -> Column:
     return F.array_remove(F.split(lower, _BETWEEN), "")
 
 
-def _runs(words: Column, width: int, first: Column, most: Column) -> Column:
-    """(position, words) of each run of `width` words that starts in the first `most` words."""
-    last = F.least(F.size(words) - width, most - 1)
+def _anchor(words: Column, start: Column, width: int | Column) -> Column:
+    return F.xxhash64(F.slice(words, start, F.least(F.lit(_ANCHOR), F.lit(width) if isinstance(width, int) else width)))
+
+
+def _runs(words: Column, width: int, first: Column, anchors: list[int] | None) -> Column:
+    """(position, width, run) of each run of `width` words of a block that begins like a benchmark window.
+
+    Only runs that start in the block's first `_BLOCK` words count. Without anchors all do.
+    """
+    last = F.least(F.size(words) - width, F.lit(_BLOCK - 1))
+    starts = F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
+    if anchors is not None:
+        starts = F.filter(starts, lambda i: _anchor(words, i + 1, width).isin(anchors))
     run = lambda i: F.struct(
         (first + i).alias("position"), F.lit(width).alias("width"), F.array_join(F.slice(words, i + 1, width), " ").alias("run")
     )
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), run)).otherwise(F.array())
+    return F.when(last >= 0, F.transform(starts, run)).otherwise(F.array())
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """(run, width, items): each distinct window with the ids, as strings, of the items it occurs in.
+    """(run, width, anchor, items): each distinct window, the hash of its first words, and the items it occurs in.
 
+    Items are sorted strings.
     An item of fewer words than a window is one window; an item without words has none.
     """
     words = benchmark.select(F.col(id_col).cast("string").alias("item"), normalised_words(text_col).alias("words"))
@@ -41,8 +57,9 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     width = F.least(n, F.lit(WINDOW))
     starts = F.when(n > 0, F.sequence(F.lit(1), n - width + 1))
     windows = words.withColumn("width", width).select("item", "words", "width", F.explode(starts).alias("start"))
+    anchor = _anchor(F.col("words"), F.col("start"), F.col("width"))
     run = F.array_join(F.slice("words", F.col("start"), F.col("width")), " ")
-    return windows.groupBy(run.alias("run"), "width").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return windows.groupBy(run.alias("run"), "width", anchor.alias("anchor")).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def contamination(
@@ -62,10 +79,13 @@ def contamination(
     equal rows.
 
     Up to `MAX_BROADCAST_WINDOWS` distinct windows are broadcast; beyond that the same join
-    shuffles both sides. Long documents are read in blocks, so no row grows with their length.
+    shuffles both sides. With more than `MAX_ANCHORS` distinct beginnings all windows of
+    the documents are joined. Long documents are read in blocks, so no row grows with their length.
     """
     windows = benchmark_windows(benchmark, item_col, item_text_col)
     sizes = {row["width"]: row["count"] for row in windows.groupBy("width").count().collect()}
+    found = [row["anchor"] for row in windows.select("anchor").distinct().limit(MAX_ANCHORS + 1).collect()]
+    anchors = found if len(found) <= MAX_ANCHORS else None
     if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
@@ -74,11 +94,11 @@ def contamination(
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1, F.lit(_BLOCK)))
     block = lambda at: F.struct(at.alias("first"), F.slice("words", at + 1, _BLOCK + WINDOW - 1).alias("words"))
     blocks = words.select("id", "text_hash", F.explode(F.transform(starts, block)).alias("block"))
-    runs = [_runs(F.col("block.words"), width, F.col("block.first"), F.lit(_BLOCK)) for width in sorted(sizes) or [WINDOW]]
+    runs = [_runs(F.col("block.words"), width, F.col("block.first"), anchors) for width in sorted(sizes) or [WINDOW]]
     found = (
         blocks.select("id", "text_hash", F.explode(F.concat(*runs)).alias("at"))
         .select("id", "text_hash", "at.*")
-        .join(windows, ["run", "width"])
+        .join(windows.drop("anchor"), ["run", "width"])
     )
     hits = found.groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
         F.sort_array(F.collect_set(F.struct("position", "width"))).alias("spans"),
@@ -108,9 +128,9 @@ def without_spans(text: str, spans: str) -> Column:
 
     What stands before the first word stays. The text must be the one that the spans were found in.
     """
-    parts = F.regexp_extract_all(F.col(text), F.lit(f"(?s){_WORD}(?:{_BETWEEN})?"), F.lit(0))
+    parts = F.regexp_extract_all(F.col(text), F.lit(f"{_RAW_WORD}(?:{_RAW_BETWEEN})?"), F.lit(0))
     keep = lambda part, i: ~F.exists(F.col(spans), lambda s: (i >= s["position"]) & (i < s["position"] + s["width"]))
-    before = F.regexp_extract(F.col(text), f"^{_BETWEEN}", 0)
+    before = F.regexp_extract(F.col(text), f"^{_RAW_BETWEEN}", 0)
     kept = F.transform(
         F.filter(F.transform(parts, lambda part, i: F.struct(part.alias("part"), keep(part, i).alias("keep"))), lambda p: p["keep"]),
         lambda p: p["part"],
