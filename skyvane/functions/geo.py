@@ -25,7 +25,8 @@ def parse_number(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c.cast("string"))
-    return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double"))
+    number = F.when(F.lower(text).isin("+nan", "-nan"), F.lit(float("nan"))).otherwise(text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER_PATTERN), number)
 
 
 def is_finite(col: Column) -> Column:

@@ -17,6 +17,7 @@ from skyvane.operators import payloads as pl
 from skyvane.plans import accuracy as ac
 from skyvane.plans import demand as dm
 from skyvane.plans import models as md
+from skyvane.plans import operations as op
 from skyvane.plans import predictions as pr
 from skyvane.plans import reports as rp
 from skyvane.plans import series as se
@@ -503,3 +504,55 @@ def write_weather_answers(spark: SparkSession, base_dir: str, out_dir: str) -> t
 def write_forecast_records(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Answer every prediction lookup and store the JSON records as JSON-lines files."""
     sinks.write_records(export_forecast_records(spark, base_dir), out_dir)
+
+
+def publish_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prediction file to serve, from the newest training run of each site and hour."""
+    t = WeatherTables(spark, base_dir)
+    return op.publish_predictions(t.run_predictions, t.training_runs, t.sites)
+
+
+def write_published_predictions(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[str, str]:
+    """Write the prediction file as CSV with a header, and the rows left out of it with the reason.
+
+    Returns both folders; the first can be loaded with ``load_prediction_files``.
+    """
+    t = WeatherTables(spark, base_dir)
+    files, rejects = os.path.join(out_dir, "predictions"), os.path.join(out_dir, "rejects")
+    publish_predictions(spark, base_dir).write.mode("overwrite").option("header", True).csv(files)
+    sinks.write_table(op.unpublished_rows(t.run_predictions, t.training_runs, t.sites), rejects)
+    return files, rejects
+
+
+def prediction_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site, the latest predicted hour against the hour asked for last."""
+    t = WeatherTables(spark, base_dir)
+    return op.prediction_staleness(t.requests, t.predictions, t.sites)
+
+
+def request_retry_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client and point, how often failed lookups are sent again."""
+    t = WeatherTables(spark, base_dir)
+    return op.request_retry_patterns(t.client_requests, t.predictions, t.sites)
+
+
+def write_forecast_results(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Answer every prediction lookup and store one result row per request as a table."""
+    sinks.write_table(forecast_at(spark, base_dir), out_dir)
+
+
+def write_weather_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Store the wide series as one table per resolution; returns their folders by resolution."""
+    tables = {
+        "hourly": weather_series_hourly_wide,
+        "daily": weather_series_daily_wide,
+        "minutely_15": weather_series_minutely_15_wide,
+    }
+    for resolution, job in tables.items():
+        sinks.write_table(job(spark, base_dir), os.path.join(out_dir, resolution))
+    return {resolution: os.path.join(out_dir, resolution) for resolution in tables}
+
+
+def write_weather_records(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Answer every weather request and store the JSON records as JSON-lines files."""
+    sinks.write_records(export_weather_records(spark, base_dir), out_dir)

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.functions.geo import haversine_km
+from skyvane.functions.geo import haversine_km, is_finite
 from skyvane.operators.sizing import collect_small
 
 # Upper bound on the site table, which travels with every task.
@@ -96,7 +96,8 @@ def with_nearest_site(
     """Add ``site_ord``, ``province`` and ``distance_km`` of the nearest site.
 
     Rows with a non-finite coordinate get nulls.  There is no distance limit:
-    any finite point gets a site.
+    any finite point gets a site.  Sites without a finite point are never
+    chosen; more than ``MAX_SITES`` sites raise an error.
 
     The site table is a small, size-checked dimension read once when the
     plan is built.  Each Arrow batch of points is scanned against all sites
@@ -104,8 +105,9 @@ def with_nearest_site(
     of magnitude cheaper per comparison than Spark's interpreted
     higher-order functions, and keeps the generated code small.
     """
+    located = sites.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
     rows = collect_small(
-        sites.select("site_ord", "province", "lat", "lon").orderBy("site_ord"), MAX_SITES, "site table"
+        located.select("site_ord", "province", "lat", "lon").orderBy("site_ord"), MAX_SITES, "site table"
     )
     ords = np.array([r["site_ord"] for r in rows], dtype="int64")
     names = [r["province"] for r in rows]

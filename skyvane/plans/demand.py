@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyvane.functions.geo import is_finite
-from skyvane.functions.times import local_day, local_wallclock, seconds_between
+from skyvane.functions.times import LOCAL_OFFSET_S, local_day
 from skyvane.operators.geo import site_distance_pairs, with_nearest_site
 from skyvane.operators.requests import distinct_requests, split_fields, with_coordinates
 from skyvane.plans.forecast import answered_requests, prepared_requests
@@ -23,8 +23,9 @@ def request_status_daily(requests: DataFrame, sites: DataFrame, predictions: Dat
 
 
 def _valid_lookups(requests: DataFrame, sites: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
-    base = answered_requests(requests, sites, predictions) if predictions is not None else prepared_requests(requests, sites)
-    return base.where(F.col("province").isNotNull() & F.col("target_ts").isNotNull())
+    if predictions is not None:
+        return answered_requests(requests, sites, predictions, valid_only=True)
+    return prepared_requests(requests, sites, valid_only=True)
 
 
 def province_demand_hourly(requests: DataFrame, sites: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def province_demand_hourly(requests: DataFrame, sites: DataFrame, predictions: D
 def request_lead_time_profile(requests: DataFrame, sites: DataFrame) -> DataFrame:
     """Whole hours between the local arrival time and the target hour, per site."""
     v = _valid_lookups(requests, sites)
-    lead = F.floor(seconds_between(local_wallclock(F.col("received_at")), F.col("target_ts")) / 3600)
+    arrived = F.unix_micros(F.col("received_at")) + LOCAL_OFFSET_S * 1_000_000
+    target = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("target_ts"))
+    lead = F.floor((target - arrived) / 3_600_000_000)
     return v.groupBy("province", lead.cast("long").alias("lead_hours")).agg(F.count("*").alias("n_requests"))
 
 

@@ -47,14 +47,21 @@ RESULT_COLUMNS = [
 ]
 
 
-def prepared_requests(requests: DataFrame, sites: DataFrame, iso_day_first: bool = False) -> DataFrame:
+def prepared_requests(
+    requests: DataFrame, sites: DataFrame, iso_day_first: bool = False, valid_only: bool = False
+) -> DataFrame:
     """Distinct requests with parsed coordinates, nearest site and hour key.
 
+    With ``valid_only``, requests without a finite point or an hour are left
+    out before the site search, so the search runs once and on those alone.
+
     Everything here is a narrow projection after the de-duplication shuffle.
     """
     req = distinct_requests(requests)
     req = with_coordinates(req, sites)
     req = with_target_time(req, iso_day_first)
+    if valid_only:
+        req = req.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")) & F.col("target_ts").isNotNull())
     return with_nearest_site(req, sites)
 
 
@@ -74,7 +81,7 @@ def request_status(req: DataFrame, matched: str, predictions_ready) -> F.Column:
 
 
 def answered_requests(
-    requests: DataFrame, sites: DataFrame, predictions: DataFrame, iso_day_first: bool = False
+    requests: DataFrame, sites: DataFrame, predictions: DataFrame, iso_day_first: bool = False, valid_only: bool = False
 ) -> DataFrame:
     """Prepared requests joined to their prediction row, with ``status``.
 
@@ -85,7 +92,7 @@ def answered_requests(
     typed = typed_predictions(predictions)
     preds = first_per_key(typed).withColumnRenamed("source_row", "matched_row")
     ready = usable(typed).exists()
-    req = prepared_requests(requests, sites, iso_day_first)
+    req = prepared_requests(requests, sites, iso_day_first, valid_only)
     joined = req.join(preds, on=["province", "target_ts"], how="left")
     return joined.withColumn("status", request_status(joined, "matched_row", ready))
 
@@ -131,9 +138,7 @@ def lookup_predictions(requests: DataFrame, sites: DataFrame, predictions: DataF
     """
     typed = typed_predictions(predictions)
     preds = first_per_key(typed).select("province", "target_ts", "source_row")
-    req = prepared_requests(requests, sites).where(
-        F.col("province").isNotNull() & F.col("target_ts").isNotNull()
-    )
+    req = prepared_requests(requests, sites, valid_only=True)
     return req.join(preds, on=["province", "target_ts"], how="left").select(
         "request_id", "province", "target_ts", "source_row"
     )
@@ -143,9 +148,7 @@ def prediction_misses(requests: DataFrame, sites: DataFrame, predictions: DataFr
     """Site-hours asked for by valid requests that no usable prediction has."""
     typed = typed_predictions(predictions)
     keys = usable(typed).select("province", "target_ts").distinct()
-    req = prepared_requests(requests, sites).where(
-        F.col("province").isNotNull() & F.col("target_ts").isNotNull()
-    )
+    req = prepared_requests(requests, sites, valid_only=True)
     asked = req.groupBy("province", "target_ts").agg(F.count("*").alias("n_requests"))
     return asked.join(keys, on=["province", "target_ts"], how="left_anti")
 

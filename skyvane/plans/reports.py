@@ -26,9 +26,12 @@ def _is_object(v: Column) -> Column:
 def parsed_reports(reports: DataFrame) -> DataFrame:
     """Adds ``text`` (mark removed), ``doc`` (variant or null) and ``parsed``."""
     text = _without_bom(F.col("report"))
+    # The parser stops after the first value; as the only element of an array, nothing can follow it.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit("]")))
+    alone = F.rtrim(F.col("text"), F.lit(" \t\r\n")).endswith("}") & F.try_variant_get(listed, "$[1]", "variant").isNull()
     return (
         reports.withColumn("text", text)
-        .withColumn("doc", F.try_parse_json(F.col("text")))
+        .withColumn("doc", F.when(listed.isNotNull() & alone, F.try_parse_json(F.col("text"))))
         .withColumn("parsed", _is_object(F.col("doc")))
     )
 

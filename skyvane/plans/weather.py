@@ -43,13 +43,15 @@ WEATHER_STATUSES = ["invalid_resolution", "invalid_parameter", "no_payload", "ma
 
 
 def _day_count(raw: Column) -> tuple[Column, Column]:
-    """(value, bad) for a raw day count: absent when null or empty, bad unless ``[+-]?digits``."""
+    """(value, bad) for a raw day count: absent when null or empty, bad unless ``[+-]?digits``.
+
+    Digits beyond the range of an integer read as its end.
+    """
     text = F.trim(raw)
     given = raw.isNotNull() & (raw != "")
     readable = text.rlike(r"^[+-]?[0-9]+$")
-    value = F.when(given & readable, text.try_cast("int"))
-    bad = given & (~readable | value.isNull())
-    return value, bad
+    ends = F.when(text.startswith("-"), F.lit(-(2**31))).otherwise(F.lit(2**31 - 1)).cast("int")
+    return F.when(given & readable, F.coalesce(text.try_cast("int"), ends)), given & ~readable
 
 
 def plan_requests(weather_requests: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
@@ -444,8 +446,7 @@ def export_weather_records(
             F.to_json(F.struct(F.lit("error").alias("status"), F.col("status").alias("reason")), opts).alias("record"),
         )
     ]
-    resolutions = [r["resolution"] for r in collect_small(catalog.select("resolution").distinct(), 100, "catalog")]
-    for resolution in sorted(resolutions):
+    for resolution in sorted([*SERIES_RESOLUTIONS, CURRENT]):
         spec = _catalog_variables(catalog, resolution)
         ok = status.where((F.col("status") == "ok") & (F.col("resolution") == resolution))
         joined = (

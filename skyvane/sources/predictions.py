@@ -7,7 +7,9 @@ partitions and a merge only touches the days a new file covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyvane.operators.predictions import PREDICTION_COLUMNS
@@ -22,27 +24,61 @@ TABLE_SCHEMA = (
 )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    line = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), line.alias("at"), "value")
+    first = lines.where(F.col("at.block") == 0).groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect():
+        groups[row["header"]] = row["files"]
+    return groups
+
+
 def read_prediction_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """Raw prediction rows from a CSV file with a header, typed by column name.
+    """Raw prediction rows from CSV files with headers, typed by column name.
 
-    Columns are matched by header name, never by position; a missing value
-    column becomes null.  ``source_row`` is taken from the file when present,
-    else from the read order.  A missing file raises unless ``missing_ok``,
-    which gives an empty table instead.
+    Columns are matched by each file's own header, never by position; a
+    missing value column becomes null.  ``source_row`` is taken from the file
+    when present; else rows are numbered by file path and place in the file,
+    with gaps.  A missing file raises unless ``missing_ok``, which gives an
+    empty table instead.
     """
     if not path_exists(spark, path):
         if missing_ok:
             return spark.createDataFrame([], PREDICTIONS_SCHEMA)
         raise FileNotFoundError(path)
-    text = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    groups = _files_by_header(spark, path)
+    rank = {file: i for i, file in enumerate(sorted(f for files in groups.values() for f in files))}
+    parts = [_read_alike(spark, files, rank) for _, files in sorted(groups.items())]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], PREDICTIONS_SCHEMA)
+
+
+def _read_alike(spark: SparkSession, files: list[str], rank: dict[str, int]) -> DataFrame:
+    """Rows of files that share one header.
+
+    A block of a file holds fewer rows than bytes, so its start plus the row's
+    place within the block orders the rows of a file.
+    """
+    text = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(files)
     cols = set(text.columns)
     if "datetime" not in cols:
-        raise ValueError(f"prediction file {path} has no datetime column")
-    source_row = (
-        F.col("source_row").try_cast("long") if "source_row" in cols else F.monotonically_increasing_id()
-    )
+        raise ValueError(f"prediction file {files[0]} has no datetime column")
+    if "source_row" in cols:
+        text = text.withColumn("source_row", F.col("source_row").try_cast("long"))
+    else:
+        ranks = spark.createDataFrame([(f, rank[f]) for f in files], "_file string, _rank long")
+        placed = text.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+        in_block = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_line"))
+        text = placed.withColumn("_place", F.col("_block") + in_block).join(ranks, "_file")
+        text = text.withColumn("source_row", F.shiftleft("_rank", 44) + F.col("_place"))
     return text.select(
-        source_row.alias("source_row"),
+        "source_row",
         F.col("province") if "province" in cols else F.lit(None).cast("string").alias("province"),
         F.col("datetime"),
         *[
@@ -52,6 +88,21 @@ def read_prediction_csv(spark: SparkSession, path: str, missing_ok: bool = False
     )
 
 
+def load_prediction_files(
+    spark: SparkSession, path: str, table_path: str, rejects_path: str, missing_ok: bool = False
+) -> DataFrame:
+    """Load prediction CSV files into the typed table at ``table_path``.
+
+    Rows without a province or a readable hour go to ``rejects_path`` with the
+    reason.  The table is written anew, partitioned by local date, and
+    returned.
+    """
+    raw = read_prediction_csv(spark, path, missing_ok)
+    prediction_rejects(raw).write.mode("overwrite").parquet(rejects_path)
+    write_prediction_table(load_predictions(raw), table_path)
+    return read_prediction_table(spark, table_path).select(*LOADED_COLUMNS)
+
+
 def with_day(typed: DataFrame) -> DataFrame:
     return typed.select(*LOADED_COLUMNS, F.col("target_ts").cast("date").alias("day"))
 

@@ -102,7 +102,26 @@ MODEL_REPORTS_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("report", T.StringType())]
 )
 
+TRAINING_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("run_at", T.TimestampType()),
+        T.StructField("report", T.StringType()),
+    ]
+)
+
+RUN_PREDICTIONS_SCHEMA = T.StructType(
+    [PREDICTIONS_SCHEMA["source_row"], T.StructField("run_id", T.LongType()), *PREDICTIONS_SCHEMA.fields[1:]]
+)
+
+CLIENT_REQUESTS_SCHEMA = T.StructType(
+    [f for f in REQUESTS_SCHEMA.fields if f.name != "fields"] + [T.StructField("client_id", T.LongType())]
+)
+
 SCHEMAS = {
+    "training_runs": TRAINING_RUNS_SCHEMA,
+    "run_predictions": RUN_PREDICTIONS_SCHEMA,
+    "client_requests": CLIENT_REQUESTS_SCHEMA,
     "sites": SITES_SCHEMA,
     "catalog": CATALOG_SCHEMA,
     "predictions": PREDICTIONS_SCHEMA,
@@ -160,3 +179,15 @@ class WeatherTables:
     @cached_property
     def model_reports(self) -> DataFrame:
         return self._read("model_reports")
+
+    @cached_property
+    def training_runs(self) -> DataFrame:
+        return self._read("training_runs")
+
+    @cached_property
+    def run_predictions(self) -> DataFrame:
+        return self._read("run_predictions")
+
+    @cached_property
+    def client_requests(self) -> DataFrame:
+        return self._read("client_requests")
