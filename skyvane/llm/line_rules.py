@@ -22,6 +22,7 @@ BOILERPLATE = (
 )
 _SEPARATORS = frozenset((b"|", b">", b"/", b"-", b"\xc2\xbb", b"\xc2\xb7", b"\xe2\x80\xa2", b"\xe2\x80\xba"))
 _TERMINAL = (b".", b"!", b"?", b":", b";", b'"', b"'", b")", b"]", b"\xe2\x80\xa6", b"\xe2\x80\x9d", b"\xc2\xbb", b"\xe3\x80\x82")
+_MARKS = (b"!", *(bytes([symbol]) for symbol in SYMBOLS))
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed_words")
 _RESULT = f"struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}, text: string>"
 
@@ -39,7 +40,7 @@ def failed_rule(line: bytes) -> str | None:
         return "boilerplate"
     if n >= 5 and 5 * sum(word in _SEPARATORS for word in words) >= n:
         return "navigation"
-    marks = sum(word.endswith((b"!", *(SYMBOLS[i : i + 1] for i in range(len(SYMBOLS))))) for word in words)
+    marks = sum(word.endswith(_MARKS) for word in words)
     if n >= 3 and (3 * marks >= n or n <= 20 and not words[-1].endswith(_TERMINAL)):
         return "punctuation"
     return None
