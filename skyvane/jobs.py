@@ -181,8 +181,7 @@ def weather_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def select_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answered series rows limited to the fields each request listed."""
     t = WeatherTables(spark, base_dir)
-    series = wx.weather_series(t.weather_requests, t.payloads, t.catalog, t.sites)
-    return wx.select_fields(series, t.weather_requests)
+    return wx.select_fields(t.weather_requests, t.payloads, t.catalog, t.sites)
 
 
 def plan_fetches(spark: SparkSession, base_dir: str) -> DataFrame:

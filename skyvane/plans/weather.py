@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyvane.functions.geo import is_finite
-from skyvane.functions.times import local_day
+from skyvane.functions.times import epoch_to_local, local_day
 from skyvane.operators.payloads import (
     CURRENT,
     SERIES_RESOLUTIONS,
     SPEC_COLUMNS,
     catalog_by_resolution,
-    expand_current,
     newest_per_spec,
-    series_rows,
     with_validation,
 )
 from skyvane.operators.requests import distinct_requests, with_coordinates
@@ -38,6 +36,8 @@ DEFAULT_RESOLUTION = "hourly"
 TIMEZONE = "Asia/Bangkok"
 # A stored response answers requests for this long after it was fetched.
 FRESH_FOR_S = 3600
+# A payload that answers up to the square of this many requests is not copied.
+COPY_SHARE = 4
 
 WEATHER_STATUSES = ["invalid_resolution", "invalid_parameter", "no_payload", "malformed_payload", "ok"]
 
@@ -128,6 +128,17 @@ def _spec_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in SPEC_COLUMNS])
 
 
+def _status() -> Column:
+    """The outcome of a planned request that was joined to its payload's ``payload_id`` and ``problem``."""
+    return (
+        F.when(~F.col("resolution_known"), "invalid_resolution")
+        .when(F.col("bad_parameter"), "invalid_parameter")
+        .when(F.col("payload_id").isNull(), "no_payload")
+        .when(F.col("problem").isNotNull(), "malformed_payload")
+        .otherwise("ok")
+    )
+
+
 def request_outcomes(
     weather_requests: DataFrame, payloads: DataFrame, catalog: DataFrame, sites: DataFrame
 ) -> DataFrame:
@@ -139,14 +150,7 @@ def request_outcomes(
     planned = plan_requests(weather_requests, catalog, sites)
     chosen = chosen_payloads(payloads, catalog)
     joined = _spec_join(planned, chosen, "left")
-    status = (
-        F.when(~F.col("resolution_known"), "invalid_resolution")
-        .when(F.col("bad_parameter"), "invalid_parameter")
-        .when(F.col("payload_id").isNull(), "no_payload")
-        .when(F.col("problem").isNotNull(), "malformed_payload")
-        .otherwise("ok")
-    )
-    return joined.withColumn("status", status).withColumn(
+    return joined.withColumn("status", _status()).withColumn(
         "payload_id", F.when(F.col("valid"), F.col("payload_id"))
     )
 
@@ -179,62 +183,124 @@ def weather_request_status(
     )
 
 
+def answered_requests(
+    weather_requests: DataFrame,
+    payloads: DataFrame,
+    catalog: DataFrame,
+    sites: DataFrame,
+    resolution: str | None = None,
+) -> DataFrame:
+    """One row per request: its plan, its ``status``, and the arrays of the payload that answers it.
+
+    Adds ``time_start``, ``step_s``, ``utc_offset_s``, ``n_steps``,
+    ``catalog_vars`` and ``entries`` (the payload's arrays).  With
+    ``resolution``, only requests and payloads of that resolution are read.
+
+    A third of all requests may share one payload.  A payload that answers n
+    requests is copied about ``sqrt(n) / COPY_SHARE`` times, and its requests are
+    dealt over the copies, so neither writing the copies nor answering from
+    one of them grows faster than the square root of n.  The arrays are read
+    once, and only for payloads that some request needs.
+    """
+    planned = plan_requests(weather_requests, catalog, sites)
+    if resolution:
+        planned, payloads = (t.where(F.col("resolution") == resolution) for t in (planned, payloads))
+    demand = planned.where("valid").groupBy(*SPEC_COLUMNS).agg(
+        F.ceil(F.sqrt(F.count("*")) / COPY_SHARE).alias("copies")
+    )
+    newest = newest_per_spec(payloads).select(*SPEC_COLUMNS, "payload_id")
+    needed = _spec_join(newest, demand, "inner")
+    matched = _spec_join(planned, needed, "left").withColumn("payload_id", F.when(F.col("valid"), F.col("payload_id")))
+    # Requests without a payload share no copies; their own hash spreads them.
+    spread = F.xxhash64("request_id")
+    matched = matched.withColumn("copy", F.coalesce(F.pmod(spread, F.when(F.col("valid"), F.col("copies"))), spread))
+
+    copied = (
+        with_validation(payloads.join(needed.select("payload_id", "copies"), "payload_id"), catalog)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        .select(
+            "payload_id", "copy", "problem", "time_start", "step_s", "utc_offset_s", "n_steps", "catalog_vars",
+            F.col("variables").alias("entries"),
+        )
+    )
+    # An explicit number keeps adaptive execution from merging tasks that are small only until they expand.
+    tasks = int(planned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["payload_id", "copy"]
+    return (
+        matched.drop("copies")
+        .repartition(tasks, *key)
+        .join(copied.repartition(tasks, *key), key, "left")
+        .withColumn("status", _status())
+    )
+
+
 SERIES_COLUMNS = ["request_id", "status", "dataset", "resolution", "local_ts", "variable", "value", "int_value"]
 
 
+def _series(answered: DataFrame) -> DataFrame:
+    """Expands answered requests to steps and variables; one row without a step where there are none."""
+    is_current = F.col("resolution") == CURRENT
+    arrays = F.transform(
+        "catalog_vars",
+        lambda c: F.struct(
+            c["variable"].alias("variable"),
+            (c["is_int64"] & ~is_current).alias("is_int64"),
+            F.get(F.col("entries"), c["position"]).alias("entry"),
+        ),
+    )
+    per_variable = answered.select(
+        "request_id", "status", "dataset", "resolution", "time_start", "step_s", "utc_offset_s", "n_steps",
+        F.inline_outer(F.when((F.col("status") == "ok") & (F.col("n_steps") > 0), arrays)),
+    )
+    # Integer values are read through double, which holds epoch seconds exactly.
+    present = (
+        F.when(is_current, F.array(F.col("entry.scalar").cast("double")))
+        .when(F.col("is_int64"), F.col("entry.longs").cast("array<double>"))
+        .otherwise(F.col("entry.floats").cast("array<double>"))
+    )
+    nulls = F.array_repeat(F.lit(None).cast("double"), F.col("n_steps").cast("int"))
+    values = F.when(F.col("variable").isNotNull(), F.coalesce(present, nulls))
+    steps = per_variable.select(
+        "request_id", "status", "dataset", "resolution", "time_start", "step_s", "utc_offset_s", "variable", "is_int64",
+        F.posexplode_outer(values).alias("step", "x"),
+    )
+    since_start = F.when(F.col("step") > 0, F.col("step") * F.col("step_s")).when(F.col("step") == 0, 0)
+    return steps.select(
+        "request_id",
+        "status",
+        "dataset",
+        "resolution",
+        epoch_to_local(F.col("time_start") + since_start, F.col("utc_offset_s")).alias("local_ts"),
+        "variable",
+        F.when(~F.col("is_int64"), F.nanvl("x", F.lit(None).cast("double"))).alias("value"),
+        F.when(F.col("is_int64"), F.col("x").cast("long")).alias("int_value"),
+    )
+
+
 def weather_series(
     weather_requests: DataFrame, payloads: DataFrame, catalog: DataFrame, sites: DataFrame
 ) -> DataFrame:
     """Rows per request, time step and variable; one null-step row for other outcomes.
 
-    Each answered request is joined to its one chosen payload first and
-    expanded after the join, so the join stays one-to-one and the (large)
-    expanded rows never take part in a join or a broadcast.  A payload
-    shared by many requests (the hot default location) only skews the
-    request side, which adaptive execution splits.
+    Requests meet their payload before it is expanded, so the (large)
+    expanded rows never take part in a join or a shuffle.
     """
-    out = request_outcomes(weather_requests, payloads, catalog, sites)
-    has_rows = (F.col("status") == "ok") & F.coalesce(F.col("n_steps") > 0, F.lit(False))
-    answered = out.where(has_rows).select("request_id", "status", "payload_id", "n_steps")
-    with_payload = answered.join(payloads, "payload_id")
-    carry = ["request_id", "status", "dataset", "resolution"]
-    series_payloads = with_payload.where(F.col("resolution") != CURRENT).join(
-        catalog_by_resolution(catalog), "resolution"
-    )
-    series = series_rows(series_payloads, carry, spread_by=["request_id", "variable"]).select(*SERIES_COLUMNS)
-    current = expand_current(with_payload, catalog, carry=carry).select(
-        "request_id", "status", "dataset", "resolution", "local_ts", "variable", "value",
-        F.lit(None).cast("long").alias("int_value"),
-    )
-    empty = out.where(~has_rows).select(
-        "request_id",
-        "status",
-        "dataset",
-        "resolution",
-        F.lit(None).cast("timestamp_ntz").alias("local_ts"),
-        F.lit(None).cast("string").alias("variable"),
-        F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("long").alias("int_value"),
-    )
-    return series.unionByName(current).unionByName(empty)
+    return _series(answered_requests(weather_requests, payloads, catalog, sites))
 
 
-def select_fields(series: DataFrame, weather_requests: DataFrame) -> DataFrame:
-    """Keep the ok series rows whose variable the request listed in ``fields``.
+def select_fields(weather_requests: DataFrame, payloads: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
+    """The answered series rows whose variable the request listed in ``fields``.
 
     A request with null, empty or ``all`` fields keeps every row; tokens are
-    trimmed and compared case-sensitively; unknown tokens are ignored.
+    trimmed and compared case-sensitively; unknown tokens are ignored.  Other
+    variables are left out before the arrays are expanded.
     """
-    fields = distinct_requests(weather_requests).select(
-        "request_id",
-        F.array_distinct(
-            F.filter(F.transform(F.split(F.col("fields"), ","), lambda t: F.trim(t)), lambda t: t != "")
-        ).alias("tokens"),
-        (F.col("fields").isNull() | (F.col("fields") == "") | (F.col("fields") == "all")).alias("keep_all"),
-    )
-    ok = series.where((F.col("status") == "ok") & F.col("variable").isNotNull())
-    joined = ok.join(fields, "request_id")
-    return joined.where(F.col("keep_all") | F.array_contains(F.col("tokens"), F.col("variable"))).select(
+    fields = F.col("fields_raw")
+    keep_all = fields.isNull() | fields.isin("", "all")
+    answered = answered_requests(weather_requests, payloads, catalog, sites).where("status = 'ok'")
+    tokens = F.transform(F.split(fields, ","), lambda t: F.trim(t))
+    listed = F.filter("catalog_vars", lambda c: keep_all | F.array_contains(tokens, c["variable"]))
+    return _series(answered.withColumn("catalog_vars", listed)).where("variable is not null").select(
         "request_id", "dataset", "resolution", "local_ts", "variable", "value", "int_value"
     )
 
@@ -346,13 +412,18 @@ def _catalog_variables(catalog: DataFrame, resolution: str) -> list[tuple[int, s
 
 def _wide_array(pos: int, is_int64: bool, n: Column) -> Column:
     """One variable's values as a full-length array (nulls when absent, NaN as null)."""
-    entry = F.get(F.col("variables"), F.lit(pos))
+    entry = F.get(F.col("entries"), F.lit(pos))
     if is_int64:
         return F.coalesce(entry["longs"], F.array_repeat(F.lit(None).cast("long"), n))
     doubles = F.coalesce(entry["floats"].cast("array<double>"), F.array_repeat(F.lit(None).cast("double"), n))
     return F.transform(doubles, lambda x: F.nanvl(x, F.lit(None).cast("double")))
 
 
+def _snapshot_value(pos: int) -> Column:
+    """One variable's value in a current-conditions payload (null when absent or NaN)."""
+    return F.nanvl(F.get(F.col("entries"), F.lit(pos))["scalar"].cast("double"), F.lit(None).cast("double"))
+
+
 def wide_series(
     weather_requests: DataFrame,
     payloads: DataFrame,
@@ -362,21 +433,10 @@ def wide_series(
 ) -> DataFrame:
     """Ok requests of one series resolution: a row per step, a column per variable.
 
-    Each request is joined to its chosen payload, the joined rows are spread
-    by request (a shared payload would otherwise expand inside the one task
-    that read it), and the arrays are read position by position into one
-    row per step (no regrouping).
+    The arrays are read position by position into one row per step (no regrouping).
     """
     spec = _catalog_variables(catalog, resolution)
-    out = request_outcomes(weather_requests, payloads, catalog, sites).where(
-        (F.col("status") == "ok") & (F.col("resolution") == resolution)
-    )
-    nonempty = out.where(F.col("n_steps") > 0)
-    chosen = (
-        nonempty.select("request_id", "payload_id", "n_steps")
-        .join(payloads.select("payload_id", "time_start", "step_s", "utc_offset_s", "variables"), "payload_id")
-        .repartition("request_id")
-    )
+    chosen = answered_requests(weather_requests, payloads, catalog, sites, resolution).where("status = 'ok' and n_steps > 0")
     n = F.col("n_steps").cast("int")
     columns = [F.sequence(F.lit(0), n - 1)] + [_wide_array(p, b, n) for p, _, b in spec]
     # arrays_zip turns the per-variable arrays into one struct per step; inline
@@ -396,14 +456,8 @@ def current_conditions_wide(
 ) -> DataFrame:
     """Ok current-conditions requests: one row, a column per catalog variable."""
     spec = _catalog_variables(catalog, CURRENT)
-    out = request_outcomes(weather_requests, payloads, catalog, sites).where(
-        (F.col("status") == "ok") & (F.col("resolution") == CURRENT)
-    )
-    chosen = out.select("request_id", "payload_id").join(payloads, "payload_id")
-    cols = [
-        F.nanvl(F.get(F.col("variables"), F.lit(p))["scalar"].cast("double"), F.lit(None).cast("double")).alias(v)
-        for p, v, _ in spec
-    ]
+    chosen = answered_requests(weather_requests, payloads, catalog, sites, CURRENT).where("status = 'ok'")
+    cols = [_snapshot_value(p).alias(v) for p, v, _ in spec]
     rows = chosen.select(
         "request_id",
         F.timestamp_add(
@@ -433,54 +487,34 @@ def export_weather_records(
     ``ok``: ``{status: success, data: [...], meta}``, with ``data`` in time
     order, one object per step holding ``date`` and every catalog variable
     in catalog order (nulls written, never NaN).  Otherwise
-    ``{status: error, reason: <status>}``.  Each answered request is joined
-    to its one payload, spread by request, and its records are zipped from
-    the arrays, so no rows are regrouped.
+    ``{status: error, reason: <status>}``.  The records are zipped from the
+    payload's arrays, so no rows are regrouped.
     """
-    status = weather_request_status(weather_requests, payloads, catalog, sites)
-    steps = with_validation(payloads, catalog).select("payload_id", "n_steps")
+    answered = answered_requests(weather_requests, payloads, catalog, sites).withColumn(
+        "fields", requested_fields(F.col("fields_raw"), F.col("variables"), F.col("resolution_known"))
+    )
     opts = {"ignoreNullFields": "false"}
-    parts = [
-        status.where(F.col("status") != "ok").select(
-            "request_id",
-            F.to_json(F.struct(F.lit("error").alias("status"), F.col("status").alias("reason")), opts).alias("record"),
-        )
-    ]
-    for resolution in sorted([*SERIES_RESOLUTIONS, CURRENT]):
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    first = F.col("time_start") + F.col("utc_offset_s")
+    n = F.col("n_steps").cast("int")
+    record = F.when(
+        F.col("status") != "ok", F.to_json(F.struct(F.lit("error").alias("status"), F.col("status").alias("reason")), opts)
+    )
+    for resolution in [*SERIES_RESOLUTIONS, CURRENT]:
         spec = _catalog_variables(catalog, resolution)
-        ok = status.where((F.col("status") == "ok") & (F.col("resolution") == resolution))
-        joined = (
-            ok.join(steps, "payload_id")
-            .join(payloads.select("payload_id", "time_start", "step_s", "utc_offset_s", "variables"), "payload_id")
-            .repartition("request_id")
-        )
         if resolution == CURRENT:
-            values = [
-                F.nanvl(F.get(F.col("variables"), F.lit(p))["scalar"].cast("double"), F.lit(None).cast("double")).alias(v)
-                for p, v, _ in spec
-            ]
-            date = F.timestamp_add(
-                "SECOND", F.col("time_start") + F.col("utc_offset_s"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-            ).cast("string")
-            data = F.array(F.struct(date.alias("date"), *values))
+            date = F.timestamp_add("SECOND", first, epoch).cast("string")
+            data = F.array(F.struct(date.alias("date"), *[_snapshot_value(p).alias(v) for p, v, _ in spec]))
         else:
-            n = F.greatest(F.col("n_steps"), F.lit(0)).cast("int")
             dates = F.transform(
-                F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
-                lambda i: F.timestamp_add(
-                    "SECOND",
-                    F.col("time_start") + i.cast("long") * F.col("step_s") + F.col("utc_offset_s"),
-                    F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-                ).cast("string"),
+                F.sequence(F.lit(0), n - 1),
+                lambda i: F.timestamp_add("SECOND", first + i.cast("long") * F.col("step_s"), epoch).cast("string"),
             )
             arrays = [dates.alias("date")] + [_wide_array(p, b, n).alias(v) for p, v, b in spec]
             data = F.when(n > 0, F.arrays_zip(*arrays)).otherwise(F.array())
-        record = F.struct(F.lit("success").alias("status"), data.alias("data"), _record_meta().alias("meta"))
-        parts.append(joined.select("request_id", F.to_json(record, opts).alias("record")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        success = F.struct(F.lit("success").alias("status"), data.alias("data"), _record_meta().alias("meta"))
+        record = record.when(F.col("resolution") == resolution, F.to_json(success, opts))
+    return answered.select("request_id", record.alias("record"))
 
 
 def payload_freshness(payloads: DataFrame, as_of=None) -> DataFrame:

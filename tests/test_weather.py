@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+from pyspark.sql import functions as F
 
 from skyvane.plans.weather import (
+    answered_requests,
+    current_conditions_wide,
+    export_weather_records,
     plan_fetches,
     plan_weather_requests,
     select_fields,
     weather_request_status,
     weather_series,
+    wide_series,
 )
 from tests import builders as b
 
@@ -87,7 +94,7 @@ def test_series_rows_and_null_step_rows(spark):
     ]
     missing = [r for r in rows if r["request_id"] == 4]
     assert len(missing) == 1 and missing[0]["status"] == "no_payload" and missing[0]["local_ts"] is None
-    kept = select_fields(series, reqs).collect()
+    kept = select_fields(reqs, pays, cat, sites).collect()
     assert {(r["request_id"], r["variable"]) for r in kept} == {(1, "precipitation")}
 
 
@@ -108,3 +115,50 @@ def test_plan_fetches_freshness_boundary(spark):
     got = {r["forecast_days"]: (r["n_requests"], r["first_needed_at"])
            for r in plan_fetches(reqs, pays, cat, sites).collect()}
     assert got == {None: (2, fetched - dt.timedelta(seconds=1)), 2: (1, fetched)}
+
+
+def test_fields_choose_variables_before_expansion(spark):
+    asked = {1: "all", 2: " precipitation ,nothing", 3: "nothing", 4: None, 5: "Precipitation", 6: "precipitation,temperature_2m"}
+    reqs, pays, cat, sites = _tables(spark, [{"request_id": k, "fields": v} for k, v in asked.items()], [_hourly(1)])
+    rows = select_fields(reqs, pays, cat, sites)
+    both = {"precipitation", "temperature_2m"}
+    kept: dict = {}
+    for r in rows.collect():
+        kept.setdefault(r["request_id"], set()).add(r["variable"])
+    assert kept == {1: both, 2: {"precipitation"}, 4: both, 6: both}
+
+
+def test_payload_of_many_requests_answers_each_once(spark):
+    reqs, pays, cat, sites = _tables(spark, [{"request_id": k} for k in range(500)], [_hourly(1)])
+    answered = answered_requests(reqs, pays, cat, sites)
+    assert answered.select("copy").distinct().count() == 6
+    assert {(r["request_id"], r["count"]) for r in answered.groupBy("request_id").count().collect()} == {(k, 1) for k in range(500)}
+
+
+def test_wide_tables_and_records_of_every_resolution(spark):
+    quarter = b.catalog(spark).where("resolution = 'hourly'").withColumn("resolution", F.lit("minutely_15"))
+    cat = b.catalog(spark).unionByName(quarter)
+    absent = (None, None, None)
+    pays = b.payloads(spark, [
+        b.payload(1, "minutely_15", START, START + 1800, 900, [(None, [25.0, float("nan")], None), absent]),
+        b.payload(2, "daily", START, START + 86400, 86400, [(None, [31.5], None), (None, None, [START + 100]), absent]),
+        b.payload(3, "current", START, START, 0, [(26.5, None, None), absent]),
+    ])
+    reqs = b.weather_requests(spark, [
+        {"request_id": k, "resolution": r} for k, r in enumerate(["minutely_15", "daily", "current", "hourly"])
+    ])
+    tables = (reqs, pays, cat, b.sites(spark))
+    midnight = dt.datetime(2026, 4, 22)
+    assert sorted(map(tuple, wide_series(*tables, "minutely_15").collect())) == [
+        (0, midnight, 25.0, None), (0, midnight + dt.timedelta(minutes=15), None, None)
+    ]
+    assert list(map(tuple, wide_series(*tables, "daily").collect())) == [(1, midnight, 31.5, START + 100, None)]
+    assert list(map(tuple, current_conditions_wide(*tables).collect())) == [(2, midnight, 26.5, None)]
+    records = {r["request_id"]: json.loads(r["record"]) for r in export_weather_records(*tables).collect()}
+    assert records[0]["data"] == [
+        {"date": "2026-04-22 00:00:00", "temperature_2m": 25.0, "precipitation": None},
+        {"date": "2026-04-22 00:15:00", "temperature_2m": None, "precipitation": None},
+    ]
+    assert records[1]["data"] == [{"date": "2026-04-22 00:00:00", "temperature_2m_max": 31.5, "sunrise": START + 100, "sunset": None}]
+    assert records[2]["data"] == [{"date": "2026-04-22 00:00:00", "temperature_2m": 26.5, "wind_speed_10m": None}]
+    assert records[3] == {"status": "error", "reason": "no_payload"}
