@@ -20,6 +20,7 @@ from skyvane.plans import models as md
 from skyvane.plans import operations as op
 from skyvane.plans import predictions as pr
 from skyvane.plans import reports as rp
+from skyvane.plans import run_accuracy as ra
 from skyvane.plans import series as se
 from skyvane.plans import weather as wx
 from skyvane.sources import sinks
@@ -535,6 +536,30 @@ def request_retry_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.request_retry_patterns(t.client_requests, t.predictions, t.sites)
 
 
+def correct_prediction_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every training run's forecasts, corrected by the models' recent errors at the site."""
+    t = WeatherTables(spark, base_dir)
+    return ra.correct_prediction_bias(t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)
+
+
+def forecast_skill_by_lead(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much better each model is than repeating the last observed day, by days ahead."""
+    t = WeatherTables(spark, base_dir)
+    return ra.forecast_skill_by_lead(t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)
+
+
+def forecast_vs_observed_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published forecasts summed up by day, beside the archive's daily figures."""
+    t = WeatherTables(spark, base_dir)
+    return ra.forecast_vs_observed_daily(t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)
+
+
+def model_accuracy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training run, the accuracy that its report promised and the one that its forecasts had."""
+    t = WeatherTables(spark, base_dir)
+    return ra.model_accuracy_drift(t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)
+
+
 def write_forecast_results(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Answer every prediction lookup and store one result row per request as a table."""
     sinks.write_table(forecast_at(spark, base_dir), out_dir)

@@ -17,14 +17,20 @@ from skyvane.operators.payloads import expand_valid_series
 from skyvane.operators.predictions import MODELS, PREDICTED_VARIABLES, first_per_key, long_values, typed_predictions
 
 
-def site_observations(payloads: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
-    """Observed hourly values per site, local hour and predicted variable."""
-    archive = payloads.where((F.col("dataset") == "archive") & (F.col("resolution") == "hourly"))
+def site_observations(
+    payloads: DataFrame,
+    catalog: DataFrame,
+    sites: DataFrame,
+    resolution: str = "hourly",
+    variables: list[str] = PREDICTED_VARIABLES,
+) -> DataFrame:
+    """Observed values per site, local time and variable; by default hourly ones of the predicted variables."""
+    archive = payloads.where((F.col("dataset") == "archive") & (F.col("resolution") == resolution))
     at_site = archive.join(
         sites.select("site_ord", "province", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")),
         ["latitude", "longitude"],
     )
-    rows = expand_valid_series(at_site, catalog, PREDICTED_VARIABLES, carry=["site_ord", "province", "fetched_at"])
+    rows = expand_valid_series(at_site, catalog, variables, carry=["site_ord", "province", "fetched_at"])
     keys = ["site_ord", "province", "local_ts", "variable"]
     pick = F.max_by(F.struct("value", "payload_id"), F.struct("fetched_at", "payload_id"))
     return rows.groupBy(*keys).agg(pick.alias("pick")).select(

@@ -10,7 +10,7 @@ from skyvane.operators.predictions import PREDICTION_COLUMNS, typed_predictions,
 from skyvane.plans.forecast import answered_requests, prepared_requests
 
 
-def _keyed_run_rows(run_predictions: DataFrame, training_runs: DataFrame, sites: DataFrame) -> DataFrame:
+def keyed_run_rows(run_predictions: DataFrame, training_runs: DataFrame, sites: DataFrame) -> DataFrame:
     """All rows with ``target_ts``, ``run_at`` and ``reason``, which is null for usable ones."""
     runs = training_runs.select(F.col("run_id").alias("_run"), "run_at")
     names = sites.select(F.col("province").alias("_site")).distinct()
@@ -27,7 +27,7 @@ def _keyed_run_rows(run_predictions: DataFrame, training_runs: DataFrame, sites:
 
 def unpublished_rows(run_predictions: DataFrame, training_runs: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows of training runs that cannot be published, with the reason."""
-    rows = _keyed_run_rows(run_predictions, training_runs, sites)
+    rows = keyed_run_rows(run_predictions, training_runs, sites)
     return rows.where(F.col("reason").isNotNull()).select(*run_predictions.columns, "reason")
 
 
@@ -37,7 +37,7 @@ def publish_predictions(run_predictions: DataFrame, training_runs: DataFrame, si
     Within a run the first row of a site and hour counts.  The newest row is
     published whole; its nulls are not filled from older runs.
     """
-    rows = _keyed_run_rows(run_predictions, training_runs, sites).where(F.col("reason").isNull())
+    rows = keyed_run_rows(run_predictions, training_runs, sites).where(F.col("reason").isNull())
     values = [F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in PREDICTION_COLUMNS]
     newest = F.struct("run_at", "run_id", -F.col("source_row"))
     return (

@@ -128,6 +128,7 @@ SCHEMAS = {
     "requests": REQUESTS_SCHEMA,
     "weather_requests": WEATHER_REQUESTS_SCHEMA,
     "payloads": PAYLOADS_SCHEMA,
+    "archive_payloads": PAYLOADS_SCHEMA,
     "model_reports": MODEL_REPORTS_SCHEMA,
 }
 
@@ -176,6 +177,10 @@ class WeatherTables:
     def payloads(self) -> DataFrame:
         return self._read("payloads")
 
+    @cached_property
+    def archive_payloads(self) -> DataFrame:
+        return self._read("archive_payloads")
+
     @cached_property
     def model_reports(self) -> DataFrame:
         return self._read("model_reports")
