@@ -9,6 +9,7 @@ below).
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -486,6 +487,11 @@ def forecast_with_trained_models(spark: SparkSession, base_dir: str) -> DataFram
     return md.forecast_with_trained_models(t.payloads, t.catalog, t.sites)
 
 
+def forecast_with_saved_models(spark: SparkSession, base_dir: str, model_dir: str, first: datetime, last: datetime) -> DataFrame:
+    """Wide predictions of models trained earlier, for every site and each local hour from ``first`` to ``last``."""
+    return md.forecast_hours(md.load_forecast_models(spark, model_dir), WeatherTables(spark, base_dir).sites, first, last)
+
+
 def write_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of freshly trained models, written as a report file."""
     t = WeatherTables(spark, base_dir)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -88,7 +89,10 @@ def fit_models(history: DataFrame) -> dict[tuple[str, str], PipelineModel]:
 def train_forecast_models(
     spark: SparkSession, payloads: DataFrame, catalog: DataFrame, sites: DataFrame, model_dir: str
 ) -> DataFrame:
-    """Fit the twelve models, save them under ``model_dir`` and describe them."""
+    """Fit the twelve models, save them under the new folder ``model_dir`` and describe them.
+
+    ``load_forecast_models`` reads them back from there.
+    """
     history = site_history(payloads, catalog, sites)
     fitted = fit_models(history)
     rows = []
@@ -103,9 +107,10 @@ def train_forecast_models(
             full = PipelineModel(
                 stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), pipeline.stages[-1]]
             )
-            full.write().overwrite().save(path)
+            full.save(path)
             rows.append((variable, model, path))
     described = spark.createDataFrame(rows, "variable string, model string, model_path string")
+    described.write.parquet(os.path.join(model_dir, "models"))
     counts = history.select(
         F.inline(
             F.array(
@@ -118,6 +123,19 @@ def train_forecast_models(
     )
 
 
+def load_forecast_models(spark: SparkSession, model_dir: str) -> dict[tuple[str, str], PipelineModel]:
+    """The models that ``train_forecast_models`` saved, by variable and model; at most twelve."""
+    saved = spark.read.parquet(os.path.join(model_dir, "models")).where(F.col("model_path").isNotNull())
+    return {(r["variable"], r["model"]): PipelineModel.load(r["model_path"]) for r in saved.collect()}
+
+
+def forecast_hours(fitted: dict[tuple[str, str], PipelineModel], sites: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The wide prediction table for every site and each local hour from ``first`` to ``last``."""
+    bounds = [F.lit(hour.isoformat(sep=" ")).cast("timestamp_ntz") for hour in (first, last)]
+    hours = F.explode(F.sequence(*bounds, F.expr("INTERVAL 1 HOUR")))
+    return apply_models(fitted, with_features(sites.select("site_ord", "province", "lat", "lon", hours.alias("local_ts"))))
+
+
 def hour_grid(history: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site and every local hour from the first to the last observed hour.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 
 from skyvane.functions.times import parse_prediction_hour
 from skyvane.operators.predictions import MODELS, PREDICTED_VARIABLES
-from skyvane.plans.models import apply_models, fit_models, model_scores, score_rows, with_features
+from skyvane.plans.models import apply_models, fit_models, forecast_hours, load_forecast_models, model_scores, score_rows, train_forecast_models, with_features
+
+from skyvane.sources.tables import CATALOG_SCHEMA
+from tests import builders
 
 HOURS = 24 * 40
 
@@ -61,3 +65,20 @@ def test_applied_predictions_read_back_as_prediction_rows(history):
     assert back.count() == 0
     columns = [f"{v}_{m}" for v in PREDICTED_VARIABLES for m in MODELS]
     assert wide.columns == ["province", "datetime", *columns]
+
+
+def test_saved_models_forecast_later_hours(spark, scratch_dir):
+    heat = [20.0 + 5 * math.cos(2 * math.pi * h / 24) for h in range(24 * 10)]
+    utc = 1_767_200_400  # 2026-01-01 00:00 on the local clock
+    archive = builders.payloads(
+        spark, [builders.payload(1, "hourly", utc, utc + 3600 * len(heat), 3600, [(None, heat, None)], dataset="archive")]
+    )
+    catalog = spark.createDataFrame([("hourly", 0, "temperature_2m", False)], CATALOG_SCHEMA)
+    described = train_forecast_models(spark, archive, catalog, builders.sites(spark), f"{scratch_dir}/models").collect()
+    assert sorted({(r.variable, r.n_train_rows) for r in described})[-1] == ("wind_speed_10m", 0) and len(described) == 12
+    first, last = dt.datetime(2026, 2, 1, 22), dt.datetime(2026, 2, 2, 12)
+    rows = forecast_hours(load_forecast_models(spark, f"{scratch_dir}/models"), builders.sites(spark), first, last).collect()
+    found = {r.datetime: r for r in rows if r.province == "Alpha"}
+    assert len(rows) == 3 * 15 and min(found) == "2026-02-01 22:00:00" and max(found) == "2026-02-02 12:00:00"
+    assert found["2026-02-02 00:00:00"].temperature_2m_GBT > 23 and found["2026-02-02 12:00:00"].temperature_2m_GBT < 17
+    assert found[max(found)].wind_speed_10m_GBT is None
