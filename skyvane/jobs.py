@@ -525,7 +525,7 @@ def write_published_predictions(spark: SparkSession, base_dir: str, out_dir: str
     """
     t = WeatherTables(spark, base_dir)
     files, rejects = os.path.join(out_dir, "predictions"), os.path.join(out_dir, "rejects")
-    publish_predictions(spark, base_dir).write.mode("overwrite").option("header", True).csv(files)
+    publish_predictions(spark, base_dir).write.option("header", True).csv(files)
     sinks.write_table(op.unpublished_rows(t.run_predictions, t.training_runs, t.sites), rejects)
     return files, rejects
 

@@ -250,5 +250,5 @@ def write_model_report(
     }
     text = json.dumps(report, ensure_ascii=False)
     doc = spark.createDataFrame([(report_path, text)], "path string, report string")
-    doc.select("report").coalesce(1).write.mode("overwrite").text(report_path)
+    doc.select("report").coalesce(1).write.text(report_path)
     return doc

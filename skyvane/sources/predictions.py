@@ -94,11 +94,11 @@ def load_prediction_files(
     """Load prediction CSV files into the typed table at ``table_path``.
 
     Rows without a province or a readable hour go to ``rejects_path`` with the
-    reason.  The table is written anew, partitioned by local date, and
-    returned.
+    reason.  The table is partitioned by local date and returned.  Both folders
+    must be new.
     """
     raw = read_prediction_csv(spark, path, missing_ok)
-    prediction_rejects(raw).write.mode("overwrite").parquet(rejects_path)
+    prediction_rejects(raw).write.parquet(rejects_path)
     write_prediction_table(load_predictions(raw), table_path)
     return read_prediction_table(spark, table_path).select(*LOADED_COLUMNS)
 
@@ -107,9 +107,9 @@ def with_day(typed: DataFrame) -> DataFrame:
     return typed.select(*LOADED_COLUMNS, F.col("target_ts").cast("date").alias("day"))
 
 
-def write_prediction_table(loaded: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a loaded prediction table partitioned by local date."""
-    with_day(loaded).write.mode(mode).partitionBy("day").parquet(path)
+def write_prediction_table(loaded: DataFrame, path: str) -> None:
+    """Store a loaded prediction table partitioned by local date, in a new folder."""
+    with_day(loaded).write.partitionBy("day").parquet(path)
 
 
 def read_prediction_table(spark: SparkSession, path: str) -> DataFrame:
@@ -125,11 +125,12 @@ def merge_prediction_file(
     """Insert the site-hours of a new prediction file that the table lacks.
 
     Existing keys are never replaced, so rerunning with the same file
-    inserts nothing.  Unusable rows of the new file go to ``quarantine_path``.
+    inserts nothing.  Unusable rows of the new file go to the new folder
+    ``quarantine_path``.
     The key check reads only the table partitions (days) the file covers.
     """
     if quarantine_path is not None:
-        prediction_rejects(new_raw).write.mode("overwrite").parquet(quarantine_path)
+        prediction_rejects(new_raw).write.parquet(quarantine_path)
     incoming = with_day(load_predictions(new_raw))
     table = read_prediction_table(spark, table_path)
     days = incoming.select("day").distinct()

@@ -1,7 +1,7 @@
 """Writers for job results: Parquet tables and JSON-lines record files.
 
-Writers never change session settings: per-write options carry what they
-need (dynamic partition overwrite, compression).
+Writers never change session settings, and they never replace anything: an
+output folder that exists already is an error.
 """
 
 from __future__ import annotations
@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 from skyvane.operators.payloads import CURRENT, SERIES_RESOLUTIONS
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a result as Parquet.
-
-    With ``partition_by`` an overwrite replaces only the partitions the
-    result holds, so reruns over a slice of the data leave the rest intact.
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a result as Parquet to a new folder."""
+    df.write.parquet(path, partitionBy=partition_by)
 
 
-def write_records(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the ``record`` column (one JSON document per row) as gzip JSON-lines files."""
-    records.select("record").write.mode(mode).option("compression", "gzip").text(path)
+def write_records(records: DataFrame, path: str) -> None:
+    """Write the ``record`` column (one JSON document per row) as gzip JSON-lines files in a new folder."""
+    records.select("record").write.option("compression", "gzip").text(path)
 
 
 def write_weather_answers(statuses: DataFrame, series: DataFrame, out_dir: str) -> tuple[str, str]:
