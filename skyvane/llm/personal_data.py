@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 # Kinds of spans, in the order in which spans of equal start are listed.
 KINDS = ("email", "ip", "card", "phone", "login_url", "account")
 BASE_KINDS = KINDS[:4]
-# Words that announce an account number, a credential or another identifier.
-CUES = (
-    "account", "api_key", "apikey", "customer id", "iban", "licence no", "license no", "passport", "passwd", "password",
-    "secret", "social security", "ssn", "tax id", "token", "user id",
+# Words that announce a credential, and those that announce a number or another identifier.
+SECRET_CUES = ("api key", "api-key", "api_key", "apiKey", "apikey", "passwd", "password", "secret", "token")
+NUMBER_CUES = (
+    "account", "customer id", "iban", "licence no", "license no", "passport", "social security", "ssn", "tax id", "user id",
 )
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,8 +29,19 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"""://[^\s/@:"'<>]+:[^\s/@"'<>]+@[^\s"'<>]*[^\s"'<>.,;)]""")
-_VALUE = re.compile(
-    r"""(?: (?:no|number)\.?)?["']?\s{0,3}[:=#]\s{0,3}["']?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[A-Za-z0-9_-]{6,64})"""
+# A quoted credential ends at its closing quote, any other at white space or a quote that isn't within a word.
+_SECRET = re.compile(
+    r"""(?:[ _-](?:access[ _-])?key)?\\?["'`]?(?:\s{0,3}[:=>]){1,3}\s{0,3}"""
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`|[“‘]([^”’\n]++)[”’]"""
+    r"""|\\?["'`]{0,3}((?:bearer\s|basic\s)?(?:[^\s"'`]|(?<=\w)["'`](?=\w))+))""",
+    re.I,
+)
+_BEFORE_NUMBER = re.compile(
+    r"""([ _-]?(?:number|num|no|nr|id|code)\b)?\.?["'`]?(?:((?:\s{0,3}[:=#>]){1,3})\s{0,3}|\s{1,3}(?:is\s{1,3})?)["'`(]?""", re.I
+)
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+_NUMBER = re.compile(
+    r"(?:[A-Z]{1,3} (?=[0-9]))?(?=[A-Za-z_-]*[0-9])(?:[A-Za-z0-9_-]|[./](?=[0-9]))+(?: [0-9]+(?:[./-][0-9]+)*(?![A-Za-z0-9]))*"
 )
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -42,9 +53,10 @@ def _anchors() -> ahocorasick.Automaton:
         automaton.add_word(character, character if character in "@+" else "digit")
     for scheme in ("http", "https", "ftp", "ssh", "postgres", "mysql", "redis", "amqp"):
         automaton.add_word(f"{scheme}://", "scheme")
-    for cue in CUES:
-        for spelling in {cue, cue.upper(), cue.capitalize(), cue.title()}:
-            automaton.add_word(spelling, "cue")
+    for kind, cues in (("secret", SECRET_CUES), ("number", NUMBER_CUES)):
+        for cue in cues:
+            for spelling in {cue, cue.upper(), cue.capitalize(), cue.title()}:
+                automaton.add_word(spelling, "iban" if cue == "iban" else "id" if cue.endswith((" id", " no")) else kind)
     automaton.make_automaton()
     return automaton
 
@@ -67,6 +79,44 @@ def _email(text: str, at: int, free: int) -> tuple[int, int] | None:
     return (start, domain.end()) if domain else None
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the longest run of whole words ends that is an IBAN by its check digits."""
+    shaped = _IBAN.match(text, start)
+    end = shaped.end() if shaped else start
+    while end > start:
+        if not text[end : end + 1].isalnum():
+            value = "".join(c for c in text[start:end] if c not in " -")
+            if len(value) < 15:
+                break
+            if int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
+                return end
+        end -= 1
+        while text[end - 1] in " -":
+            end -= 1
+    return None
+
+
+def _identifier(text: str, at: int, cue: str) -> tuple[int, int] | None:
+    """The value that a cue ending before `at` announces.
+
+    A credential may be any text after a colon or an equals sign, without a comma or full stop at
+    its end. Other values are IBANs or hold digits: 4, or 6 where only white space leads to them.
+    """
+    if cue == "secret" and (m := _SECRET.match(text, at)):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 5:
+            end = start + len(m[5].rstrip(".,;\\"))
+        return (start, end) if start < end else None
+    before = _BEFORE_NUMBER.match(text, at)
+    if not before:
+        return None
+    if end := _iban_end(text, before.end()):
+        return before.end(), end
+    m = None if cue == "iban" else _NUMBER.match(text, before.end())
+    least = 4 if before[1] or before[2] or cue == "id" else 6
+    return (m.start(), m.start() + len(m[0].rstrip("_-"))) if m and len(_digits(m[0])) >= least else None
+
+
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each span, by start and then by the order of `KINDS`.
 
@@ -102,8 +152,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
                 while start > free["login_url"] and text[start - 1].isalpha():
                     start -= 1
                 add("login_url", start, m.end())
-        elif end >= free["account"] and (m := _VALUE.match(text, end + 1)):
-            add("account", m.start(1), m.end(1), len(_digits(m[1])) >= 4)
+        elif end >= free["account"] and (span := _identifier(text, end + 1, anchor)):
+            add("account", *span)
     return [(start, end, KINDS[rank]) for start, rank, end in sorted(found)]
 
 

@@ -25,7 +25,7 @@ from skyvane.llm.line_rules import base_failed, cleaned_lines, keeps_enough
 from skyvane.llm.main_text import main_text
 from skyvane.llm.near_duplicates import deduplicated, near_duplicates
 from skyvane.llm.packing import fitting, pack, sequences
-from skyvane.llm.personal_data import personal_spans, redacted
+from skyvane.llm.personal_data import _anchors, find_spans, personal_spans, redacted
 from skyvane.llm.quality import fit_quality
 from skyvane.llm.url_lists import judged_captures
 
@@ -120,6 +120,23 @@ def test_personal_spans_and_redaction(spark):
     assert [rows[4].text[s.start : s.end] for s in rows[4].spans] == ["b@c.d", "1.2.3.4", "5.6.7.8"]
 
 
+def test_announced_values_are_found_to_their_end():
+    # All values are made up for the test.
+    key, token = "Zk9+/" * 40 + "==", "eyJhbGciOi.eyJzdWIiOi" + "Qx7" * 30 + ".s_g-n"
+    found = {
+        f"secret_key={key} x": key, f"token: Bearer {token}, next": f"Bearer {token}", f'"token":"{token}","a":"b"': token,
+        'password: "correct horse, battery"': "correct horse, battery", "Password=it's!me&you now": "it's!me&you", "api key: swordfish.": "swordfish",
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF": "DE89 3704 0044 0532 0130 00", "iban: GB82WEST12345698765432.": "GB82WEST12345698765432",
+        "Account Number 12345678 and": "12345678", "SSN 123-45-6789.": "123-45-6789", "passport no. C01X00T47": "C01X00T47",
+        "account: 1234 5678 9012 is": "1234 5678 9012", "user id: ann-lee-1984": "ann-lee-1984",
+    }
+    anchors = _anchors()
+    accounts = lambda text: [text[s:e] for s, e, kind in find_spans(text, anchors) if kind == "account"]
+    assert {text: accounts(text) for text in found} == {text: [value] for text, value in found.items()}
+    for text in ("IBAN DE88 3704 0044 0532 0130 00", "my account 2024 was", "password = ''", "a secret place", "account balance 12345678"):
+        assert accounts(text) == []
+
+
 def test_quality_ranks_held_out_documents(spark):
     rng = random.Random(9)
     good = [(i, prose(rng, rng.randrange(30, 300))) for i in range(200)]
