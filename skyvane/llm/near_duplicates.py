@@ -2,7 +2,7 @@
 
 Every document is a set of word shingles with a signature of `COORDINATES` minima. Two documents
 of similarity s agree in each coordinate with probability s, so a pair at the threshold of 0.8
-agrees in fewer than `MATCHES` of 64 coordinates about once in 10,000 pairs.
+agrees in fewer than `MATCHES` of 64 coordinates about twice in 100 million pairs.
 
 Documents are posted under their (coordinate, value) pairs. A pair of documents with `MATCHES`
 common postings must share one of its rarest 64 - `MATCHES` + 1, so the long lists of very
@@ -25,7 +25,7 @@ from skyvane.llm.storage import checkpointed
 from skyvane.llm.words import shingle_set
 
 COORDINATES = 64
-MATCHES = 40
+MATCHES = 32
 BLOCK = 2000
 _COLUMNS = 2048
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 2**64, (COORDINATES, 1), np.uint64, endpoint=False) | np.uint64(1)
@@ -76,11 +76,13 @@ def _shingles(width: int):
 
 
 def rarest_postings(postings: DataFrame) -> DataFrame:
-    """The (posting, node) rows under which documents have to meet, without lists that repeat.
+    """The (posting, node, members) rows under which documents have to meet, without needless lists.
 
     A document keeps the rarest of its postings, so many that any two documents with `MATCHES`
     common postings keep one in common. Postings of a single document count as its rarest and are
-    then dropped, so most documents without a near copy keep none.
+    then dropped, so most documents without a near copy keep none. Of equal lists one is kept, and
+    a list is dropped if the longest list of each of its members is one and the same other list,
+    since all its members meet there.
     """
     counts = postings.groupBy("posting").count().filter("count > 1")
     own = Window.partitionBy("node")
@@ -99,7 +101,11 @@ def rarest_postings(postings: DataFrame) -> DataFrame:
         F.min("node").alias("first"),
     )
     once = lists.filter("members > 1").groupBy("members", "digest", "first").agg(F.min("posting").alias("posting"))
-    return rarest.join(once.select("posting", "members"), "posting")
+    meetings = checkpointed(rarest.join(once.select("posting", "members"), "posting"))
+    longest = meetings.groupBy("node").agg(F.max(F.struct("members", "posting"))["posting"].alias("longest"))
+    within = meetings.join(longest, "node").groupBy("posting").agg(F.min("longest").alias("low"), F.max("longest").alias("high"))
+    needed = within.filter("low <> high or low = posting").select("posting")
+    return meetings.join(needed, "posting")
 
 
 def _links_of_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,10 +189,9 @@ def near_duplicates(
     chosen = full.groupBy("node").agg(F.min_by("id", F.struct(F.col("id").isNull(), "id")).alias("id")).join(members, "node")
     texts = docs.join(chosen, docs["id"].eqNullSafe(chosen["id"])).select("node", "text")
     sets = (
-        texts.select("node", "text", _shingles(width)("text").alias("shingles"))
-        .filter(_sketch(width)("text")["node"] == F.col("node"))
+        texts.filter(_sketch(width)("text")["node"] == F.col("node"))
         .dropDuplicates(["node"])
-        .select("node", "shingles")
+        .select("node", _shingles(width)("text").alias("shingles"))
     )
     blocks = F.ceil(F.col("members") / BLOCK)
     block = F.pmod(F.xxhash64("node"), blocks)

@@ -66,6 +66,16 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_pairs_at_the_threshold_are_linked_when_their_signatures_agree_rarely(spark):
+    # Chosen by trial: each pair shares 80 of 100 word pairs, but only 36 to 39 of 64 signature coordinates.
+    docs = []
+    for name in (5598, 19187, 24255, 50179):
+        words = [f"{name}x{i}" for i in range(101)]
+        docs += [(name, " ".join(words[:91])), (name + 1, " ".join(words[:81] + words[91:]))]
+    found = near_duplicates(spark.createDataFrame(docs, DOCS), width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i + k: i for i in (5598, 19187, 24255, 50179) for k in (0, 1)}
+
+
 def test_deduplicated_keeps_columns_and_one_row_of_each_group(spark):
     text = prose(random.Random(1), 30)
     rows = [(1, text, 5), (1, text, 5), (2, text, 6), (3, None, 7), (4, None, 8), (None, "a b c", 9)]
