@@ -20,24 +20,28 @@ from pyspark.sql import functions as F
 # Elements whose content is never text of the page.
 HIDDEN = ("button", "canvas", "datalist", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title")
 # Elements that hold something else than the article.
-OTHER_CONTENT = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
+OTHER_CONTENT = frozenset(("aside", "dialog", "footer", "header", "menu", "nav"))
 # Elements that don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that can't hold others, or whose end tag may be missing.
 UNNESTED = frozenset("base col dd dt h1 h2 h3 h4 h5 h6 hr input li link meta option p source td th tr track".split())
-# Words in a class, id or role that mark something else than the article.
-OTHER_WORDS = frozenset(
+# Names in a class, id or role that mark something else than the article, also with the affixes below.
+OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice popup promo related replies sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+PREFIXES = frozenset("article blog bottom entry global header js main mobile page post primary secondary site top wp".split())
+SUFFIXES = frozenset(
+    "above area articles bar below block body bottom box button buttons container form icons inner item items label link links list media message outer panel posts primary secondary section slot stories text title top unit wrap wrapper x".split()
+)
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile("[a-z]+")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "other", "article", "has_article")
 # Blocks, described by FEATURES, and whether they are article text: links are the share of words in
@@ -90,11 +94,28 @@ def decide(tree: Tree, row: tuple) -> bool:
 
 @dataclass
 class Block:
+    """Text with the element that makes it article text, if any, and the marked elements around that one."""
+
     text: str
     words: int
     links: float
     other: bool
-    article: bool
+    article: str
+    marks: int
+
+
+def names_other_content(attributes: str) -> bool:
+    """Whether a whole name in a tag's class, id or role marks something else than the article.
+
+    `site-footer` does; `has-sidebar` and `comments-open` only say how an article is shown.
+    """
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [word.lower() for word in _WORD.findall(name.split("--")[0])]
+            for i, word in enumerate(words):
+                if word in OTHER_NAMES and PREFIXES | OTHER_NAMES >= set(words[:i]) and SUFFIXES | OTHER_NAMES >= set(words[i + 1 :]):
+                    return True
+    return False
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -102,7 +123,7 @@ def blocks_of(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, bool]] = []
+    around: list[tuple[str, bool, bool]] = []
     own, in_link, at = False, False, 0
 
     def end_block() -> None:
@@ -110,8 +131,11 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             n = text.count(" ") + 1
             share = min(1.0, len(html.unescape(" ".join(linked)).split()) / n)
-            names = [name for name, _ in around]
-            blocks.append(Block(text, n, share, own or any(other for _, other in around), "article" in names or "main" in names))
+            names = [name for name, _, _ in around]
+            article = next((name for name in ("article", "main") if name in names), "")
+            inside = len(names) - names[::-1].index(article) if article else 0
+            other = own or any(tag for _, tag, _ in around) or any(named for _, _, named in around[inside:])
+            blocks.append(Block(text, n, share, other, article, sum(named for _, _, named in around[:inside])))
         parts.clear()
         linked.clear()
 
@@ -131,29 +155,36 @@ def blocks_of(page: str) -> list[Block]:
         end_block()
         own = False
         if tag[2]:
-            opened = [i for i, (other, _) in enumerate(around) if other == name]
+            opened = [i for i, (other, _, _) in enumerate(around) if other == name]
             if opened:
                 del around[opened[-1] :]
             continue
-        named = any(word in OTHER_WORDS for value in _NAMES.findall(tag[4]) for word in _WORD.findall(value.lower()))
+        named = names_other_content(tag[4])
         if name in UNNESTED:
             own = named
         elif not tag[4].endswith("/"):
-            title = name == "header" and any(n == "article" for n, _ in around)
-            around.append((name, named and name not in ("html", "body", "main") or name in OTHER_CONTENT and not title))
+            title = name == "header" and any(n == "article" for n, _, _ in around)
+            named = named and name not in ("html", "body", "main") or name == "form"
+            around.append((name, name in OTHER_CONTENT and not title, named))
     parts.append(page[at:])
     end_block()
     return blocks
 
 
 def article_text(page: str, tree: Tree) -> str:
-    """The blocks of a page that the tree takes for article text, joined by empty lines."""
+    """The blocks of a page that the tree takes for article text, joined by empty lines.
+
+    The name of an article or of an element around it, or a form around it, only counts against it
+    if the page has another article with fewer such marks, as a page with comments has.
+    """
     blocks = blocks_of(page)
     has_article = any(b.article for b in blocks)
-    ends = Block("", 0, 0.0, False, False)
+    fewest = {a: min((b.marks for b in blocks if b.article == a and not b.other), default=0) for a in ("", "article", "main")}
+    ends = Block("", 0, 0.0, False, "", 0)
     kept = []
     for before, block, after in zip([ends, *blocks], blocks, [*blocks[1:], ends], strict=False):
-        row = (block.words, block.links, before.words, before.links, after.words, after.links, block.other, block.article, has_article)
+        row = (block.words, block.links, before.words, before.links, after.words, after.links)
+        row += (block.other or block.marks > fewest[block.article], bool(block.article), has_article)
         if decide(tree, row):
             kept.append(block.text)
     return "\n\n".join(kept)

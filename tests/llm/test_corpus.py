@@ -228,6 +228,19 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert found[4] == ("word " * 40).strip() + "\n\n" + ("text " * 50).strip()
 
 
+def test_names_about_the_layout_leave_the_article(spark):
+    article = "<p>" + "word " * 40 + "</p><p>" + "text " * 50 + "</p>"
+    comments = "<div id='comments' class='comments-area'><article class='comment'>Nice post!</article></div>"
+    pages = [
+        f"<article class='post comments-open'>{article}</article>{comments}", f"<div class='content has-sidebar'><article>{article}</article></div>",
+        f"<div class='content has-sidebar'>{article}</div>", f"<main><p>Home</p><div class=sidebar><article class='social'>{article}</article>{comments}</div></main>",
+        f"<form id=page><article>{article}</article><footer>Address</footer></form>", f"<article>{article}<div class='relatedPosts'>More</div></article><div class='site-footer'>End</div>",
+    ]
+    found = dict(spark.createDataFrame(list(enumerate(pages)), DOCS).select("doc_id", main_text("text")).collect())
+    expected = ("word " * 40).strip() + "\n\n" + ("text " * 50).strip()
+    assert {i: text.removeprefix("Home\n\n") for i, text in found.items()} == dict.fromkeys(range(len(pages)), expected)
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     day = lambda d: datetime.datetime(2025, 1, d)
     entries = [("bad.org", "spam", day(5), True), ("bad.org", "spam", day(9), False), ("a.bad.org", "adult", day(7), True), (None, "spam", day(1), True)]
