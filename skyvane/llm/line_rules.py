@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from skyvane.llm.words import run_hashes, word_hashes
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MAX_REMOVED = 0.5
+# Shorter lines are not taken for lines of a wrapped paragraph.
+MIN_WRAPPED = 40
 SYMBOLS = b"#*$%&|<>"
 # Phrases of lines that are not part of a text, in lower case.
 BOILERPLATE = (
@@ -27,12 +30,39 @@ _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _RESULT = f"struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}, text: string>"
 
 
-def failed_rule(line: bytes) -> str | None:
+def continued_lines(lines: list[bytes]) -> set[int]:
+    """The places of lines that the next one continues, because a paragraph is wrapped there.
+
+    A line is continued if the next begins in lower case, or if its first word would not have
+    fitted. In a run of adjacent lines, four fifths must be continued or end like a sentence, so
+    lists of titles don't count as paragraphs.
+    """
+    found: set[int] = set()
+    for blank, run in itertools.groupby(range(len(lines)), key=lambda i: not lines[i].strip()):
+        if blank:
+            continue
+        places = list(run)
+        texts = [lines[i].rstrip().decode() for i in places]
+        width = max((len(text) for text in texts if " " in text.strip()), default=0)
+        continued, ended = set(), 0
+        for i, text, after in zip(places, texts, texts[1:], strict=False):
+            first = (after.lstrip("> \t").split() or [""])[0]
+            if len(text) >= MIN_WRAPPED and (first[:1].islower() or len(text) + 1 + len(first) > 0.9 * width):
+                continued.add(i)
+            else:
+                ended += lines[i].rstrip().endswith(_TERMINAL)
+        if 5 * (len(continued) + ended) >= 4 * (len(places) - 1):
+            found |= continued
+    return found
+
+
+def failed_rule(line: bytes, continued: bool = False) -> str | None:
     """The rule that a line with words fails: `boilerplate`, `navigation`, `punctuation`, or none.
 
     Boilerplate holds one of the known phrases among at most 40 words. Navigation has a separator
     for every fifth word. Punctuation is wrong if a line of 3 to 20 words does not end like a
-    sentence, or if symbols or exclamation marks follow every third word.
+    sentence and is not `continued` by the next line, or if symbols or exclamation marks follow
+    every third word.
     """
     words = line.split()
     n = len(words)
@@ -41,7 +71,7 @@ def failed_rule(line: bytes) -> str | None:
     if n >= 5 and 5 * sum(word in _SEPARATORS for word in words) >= n:
         return "navigation"
     marks = sum(word.endswith(_MARKS) for word in words)
-    if n >= 3 and (3 * marks >= n or n <= 20 and not words[-1].endswith(_TERMINAL)):
+    if n >= 3 and (3 * marks >= n or n <= 20 and not continued and not words[-1].endswith(_TERMINAL)):
         return "punctuation"
     return None
 
@@ -54,13 +84,18 @@ def _figures(text: bytes, code_points: int) -> tuple:
     for k in range(3 if len(runs) else 0):
         repeated[k : len(runs) + k] |= times[run] > 1
     seen, kept, copies, removed = set(), [], 0, 0
-    for line in text.split(b"\n"):
+    lines, continued = text.split(b"\n"), None
+    for i, line in enumerate(lines):
         if not line.strip():
             kept.append(line)
             continue
         copies += line in seen
         seen.add(line)
-        if failed_rule(line):
+        failed = failed_rule(line)
+        if failed == "punctuation":
+            continued = continued_lines(lines) if continued is None else continued
+            failed = failed_rule(line, i in continued)
+        if failed:
             removed += len(line.split())
         else:
             kept.append(line)

@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -202,6 +203,16 @@ def test_line_rules_drop_lines_and_judge_the_rest(spark):
     assert not found[5].failed and not found[5].enough
 
 
+def test_line_rules_keep_wrapped_paragraphs(spark):
+    rng = random.Random(6)
+    wrapped = ["\n\n".join(textwrap.fill(text, 75) for text in (prose(rng, 130), prose(rng, 90).title(), prose(rng, 20))) for _ in range(2)]
+    mail = textwrap.fill(prose(rng, 120), 70, initial_indent="> ", subsequent_indent="> ")
+    titles = "\n".join(prose(rng, n)[:-1] for n in (9, 14, 8, 11, 16, 8, 10, 15, 9, 12))
+    docs = [*enumerate([*wrapped, mail]), (9, f"Chapter one of the book\n{wrapped[0]}"), (10, titles)]
+    found = dict(spark.createDataFrame(docs, DOCS).select("doc_id", cleaned_lines("text")["text"]).collect())
+    assert found == dict(enumerate([*wrapped, mail])) | {9: wrapped[0], 10: ""}
+
+
 def test_conversations_can_be_read_back(spark):
     turns = [
         (1, 0, "user", "a <|end|>\n b"), (1, 1, "assistant", "\\<|start|> $1"), (1, 2, "assistant", ""), (1, 3, "assistant", "<\\|é😀"),
