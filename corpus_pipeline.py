@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.llm.decontamination import decontaminated
-from skyvane.llm.jobs import tokenizer_file
+from skyvane.llm.jobs import added_tokens, tokenizer_file
 from skyvane.llm.near_duplicates import deduplicated
 from skyvane.llm.packing import pack
 from skyvane.llm.personal_data import personal_spans, redacted
@@ -44,7 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the tokenised texts into training sequences; returns their pieces."""
-    return pack(docs, tokenizer_file())
+    return pack(docs, tokenizer_file(), added_tokens=added_tokens())
 
 
 STAGES = [

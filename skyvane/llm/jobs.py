@@ -6,6 +6,7 @@ result in columns that two runs can be compared by: counts, and digests of spans
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens() -> dict[str, int]:
+    """The strings that the same vocabulary turns into one token each before merging, and their ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def _held_out(doc_id: str) -> Column:
     """Whether a document belongs to the fifth of all ids whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
@@ -112,7 +119,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per piece of a document: the sequence of 2,048 tokens that it is packed into, and its place there."""
-    pieces = pack(_table(spark, base_dir, "documents"), tokenizer_file())
+    pieces = pack(_table(spark, base_dir, "documents"), tokenizer_file(), added_tokens=added_tokens())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -34,19 +34,20 @@ _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
 @functools.cache
-def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+def token_encoder(path: str, added: tuple[tuple[str, int], ...] = ()) -> Callable[[list[str]], list[bytes]]:
     """Encodes texts to little-endian unsigned 32-bit ids with the byte-level BPE ranks at `path`.
 
     The split pattern never joins a word with white space after it, so texts are encoded word by
     word, each with the white space before it, and repeated words come from a bounded cache that a
-    worker keeps from task to task. Texts with rarer kinds of white space are encoded whole.
-    Strings that look like special tokens are ordinary text.
+    worker keeps from task to task. Texts with rarer kinds of white space are encoded whole, and so
+    are those that hold one of the `added` tokens (string, id), which get their own ids. Other
+    strings that look like special tokens are ordinary text.
     """
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
 
     class Known(dict):
         def __missing__(self, chunk: str) -> bytes:
@@ -58,8 +59,14 @@ def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     known = Known()
 
     def encode(texts: list[str]) -> list[bytes]:
-        chunks = ([text] if _OTHER_SPACE.search(text) else _CHUNK.findall(text) for text in texts)
-        return [b"".join(map(known.__getitem__, parts)) for parts in chunks]
+        encoded = []
+        for text in texts:
+            if any(token in text for token, _ in added):
+                encoded.append(array("I", encoding.encode(text, allowed_special="all")).tobytes())
+            else:
+                parts = [text] if _OTHER_SPACE.search(text) else _CHUNK.findall(text)
+                encoded.append(b"".join(map(known.__getitem__, parts)))
+        return encoded
 
     return encode
 
@@ -159,6 +166,7 @@ def pack(
     text_col: str = "text",
     capacity: int = 2048,
     end_id: int = 1,
+    added_tokens: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per piece of a document in a sequence of at most `capacity` tokens.
 
@@ -166,7 +174,8 @@ def pack(
     piece's token ids as little-endian unsigned 32-bit integers), `doc_tokens`, `sequence_id` and
     `offset` in the sequence. Each document ends with `end_id`; a null text is empty and so is that
     token alone. Every token lies in exactly one piece. Repeated rows are packed each for itself,
-    null ids stay null, and other columns are not read.
+    null ids stay null, and other columns are not read. Texts are split at `added_tokens`, which
+    have the given ids; without them, such strings are ordinary text.
 
     Each input partition is packed by itself, in one pass and without a shuffle, and leaves at most
     one sequence that is not full. `sequence_id` holds the partition's number. A lost task is
@@ -179,9 +188,10 @@ def pack(
         + [long("doc_tokens"), long("sequence_id"), long("offset")]
     )
     end = np.array([end_id], "<u4").tobytes()
+    added = tuple((added_tokens or {}).items())
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_encoder(tokenizer_path)
+        encode = token_encoder(tokenizer_path, added)
         open_docs: dict[int, list] = {}
         id_type = None
 

@@ -12,6 +12,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -189,6 +190,19 @@ def test_packed_ids_are_the_tokenizers(spark):
     assert pack(docs.limit(0), f"{folder}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_added_tokens_have_the_tokenizers_ids(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    from skyvane.llm.jobs import packing_report
+
+    texts = ["<|endoftext|>", "one  <|endoftext|>  two\n<|endoftext|><|endoftext|>é\u00a0x", "<|endoftext|", "<|fim|> plain"]
+    spark.createDataFrame(list(enumerate(texts)), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    found = {r.doc_id: (r.doc_tokens, r.ids_crc32) for r in packing_report(spark, str(tmp_path)).collect()}
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert found == {i: (len(own), zlib.crc32(np.array(own, "<u4").tobytes())) for i, own in enumerate(ids)}
+
+
 def test_line_rules_drop_lines_and_judge_the_rest(spark):
     rng = random.Random(4)
     good = prose(rng, 60)
