@@ -2,10 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.llm.storage import checkpointed
+from skyvane.llm.storage import discard, stored
+
+
+def merged(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of `n` members, one member that stands for all those it is connected with.
+
+    `alike(i, others)` says which of the others member i is linked to. Members that are connected
+    already are not compared again, so a group of near copies takes one comparison per member.
+    """
+    label = np.arange(n)
+    for i in range(n - 1):
+        others = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
+        if len(others):
+            found = others[alike(i, others)]
+            label[np.isin(label, label[found])] = label[i]
+    return label
+
+
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as connect the same vertices as the links between `a` and `b`: each to the smallest one around."""
+    vertices, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(vertices))
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+    moved = label != np.arange(len(vertices))
+    return vertices[moved], vertices[label[moved]]
 
 
 def _star(edges: DataFrame, keep: str) -> DataFrame:
@@ -28,15 +59,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps, which keep the number of edges from growing and
     end after a number of rounds that is logarithmic in the longest path. Each round is written
-    to the checkpoint folder. Edges from a vertex to itself and repeated edges are harmless; an
-    edge with a null end is ignored. A vertex whose only edge is to itself is not returned.
+    to the shared folder, and the one before it is deleted. Edges from a vertex to itself and
+    repeated edges are harmless; an edge with a null end is ignored. A vertex whose only edge is to
+    itself is not returned.
     """
-    edges = checkpointed(edges.select("a", "b").filter("a <> b").distinct())
+    edges = stored(edges.select("a", "b").filter("a <> b").distinct())
     before = None
     while True:
-        edges = _star(_both_ways(edges), "v > u")
-        downward = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        edges = checkpointed(_star(downward, "v < u"))
+        stars = _star(_both_ways(edges), "v > u")
+        downward = stars.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        last, edges = edges, stored(_star(downward, "v < u"))
+        discard(last)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

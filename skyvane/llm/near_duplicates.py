@@ -6,30 +6,33 @@ agrees in fewer than `MATCHES` of 64 coordinates about twice in 100 million pair
 
 Documents are posted under their (coordinate, value) pairs. A pair of documents with `MATCHES`
 common postings must share one of its rarest 64 - `MATCHES` + 1, so the long lists of very
-frequent shingles are never merged. Documents that meet in a list are then compared on their full
-shingle sets, many at once as matrix products, and only the links that connect them are written.
+frequent shingles are never merged. Within a list, matching coordinates are counted, and pairs with
+`MATCHES` of them are candidates. The full shingle sets of documents that candidates connect meet
+once, where every link is confirmed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.llm.components import connected_components
-from skyvane.llm.storage import checkpointed
+from skyvane.llm.components import connected_components, merged
+from skyvane.llm.prefilter import with_partner_flag
+from skyvane.llm.storage import discard, stored
 from skyvane.llm.words import shingle_set
 
 COORDINATES = 64
 MATCHES = 32
-BLOCK = 2000
+LIST_BLOCK = 4000
+SET_BLOCK = 1_000_000
 _COLUMNS = 2048
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 2**64, (COORDINATES, 1), np.uint64, endpoint=False) | np.uint64(1)
-_SKETCH = "struct<n_shingles: bigint, node: bigint, postings: array<bigint>>"
+_SKETCH = "struct<n_shingles: bigint, node: bigint, postings: array<bigint>, signature: binary>"
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -42,6 +45,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(width: int):
+    """Size and hash of a text's shingle set, its postings, and one byte of each for counting matches."""
     coordinate = np.arange(COORDINATES, dtype=np.uint64)
 
     @F.arrow_udf(_SKETCH)
@@ -54,14 +58,16 @@ def _sketch(width: int):
             if len(shingles):
                 postings.append(signature(shingles) // np.uint64(COORDINATES) * np.uint64(COORDINATES) + coordinate)
         ends = np.cumsum([0] + [COORDINATES * (n > 0) for n in sizes], dtype=np.int32)
-        values = np.concatenate(postings).view(np.int64) if postings else np.empty(0, np.int64)
+        values = np.concatenate(postings) if postings else np.empty(0, np.uint64)
+        matched = (values >> np.uint64(24)).astype(np.uint8).tobytes()
         return pa.StructArray.from_arrays(
             [
                 pa.array(sizes, pa.int64()),
                 pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
+                pa.array([matched[s:e] for s, e in zip(ends, ends[1:], strict=False)], pa.binary()),
             ],
-            ["n_shingles", "node", "postings"],
+            ["n_shingles", "node", "postings", "signature"],
         )
 
     return sketch
@@ -75,94 +81,97 @@ def _shingles(width: int):
     return shingles
 
 
-def rarest_postings(postings: DataFrame) -> DataFrame:
-    """The (posting, node, members) rows under which documents have to meet, without needless lists.
+def rarest_postings(sketches: DataFrame) -> DataFrame:
+    """The (posting, node, members) rows under which documents have to meet.
 
     A document keeps the rarest of its postings, so many that any two documents with `MATCHES`
     common postings keep one in common. Postings of a single document count as its rarest and are
-    then dropped, so most documents without a near copy keep none. Of equal lists one is kept, and
-    a list is dropped if the longest list of each of its members is one and the same other list,
-    since all its members meet there.
+    then dropped, so most documents without a near copy keep none.
     """
-    counts = postings.groupBy("posting").count().filter("count > 1")
-    own = Window.partitionBy("node")
-    rarest = (
-        postings.join(counts, "posting")
-        .withColumn("shared", F.count("*").over(own))
-        .filter(F.col("shared") >= MATCHES)
-        .withColumn("rank", F.row_number().over(own.orderBy("count", "posting")))
-        .filter(F.col("rank") <= F.col("shared") - MATCHES + 1)
-        .select("posting", "node")
-    )
-    rarest = checkpointed(rarest)
-    lists = rarest.groupBy("posting").agg(
-        F.count("*").alias("members"),
-        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("digest"),
-        F.min("node").alias("first"),
-    )
-    once = lists.filter("members > 1").groupBy("members", "digest", "first").agg(F.min("posting").alias("posting"))
-    meetings = checkpointed(rarest.join(once.select("posting", "members"), "posting"))
-    longest = meetings.groupBy("node").agg(F.max(F.struct("members", "posting"))["posting"].alias("longest"))
-    within = meetings.join(longest, "node").groupBy("posting").agg(F.min("longest").alias("low"), F.max("longest").alias("high"))
-    needed = within.filter("low <> high or low = posting").select("posting")
-    return meetings.join(needed, "posting")
-
-
-def _links_of_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every node linked to another, the smallest node that it reaches within the group."""
-    order = np.argsort(nodes, kind="stable")
-    nodes, sets = nodes[order], [sets[i] for i in order]
-    n, sizes = len(nodes), np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    _, place, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, place = owner[found[place] > 1], place[found[place] > 1]
-    _, place = np.unique(place, return_inverse=True)
-    by_place = np.argsort(place, kind="stable")
-    owner, place = owner[by_place], place[by_place]
-    common = np.zeros((n, n), np.float32)
-    for start in range(0, int(place[-1]) + 1 if len(place) else 0, _COLUMNS):
-        low, high = np.searchsorted(place, [start, start + _COLUMNS])
-        part = np.zeros((n, _COLUMNS), np.float32)
-        part[owner[low:high], place[low:high] - start] = 1
-        common += part @ part.T
-    linked = (100 + percent) * common.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
-    label, last = np.arange(n), None
-    while last is None or (label != last).any():
-        last, label = label, np.minimum(label, np.where(linked, label[None, :], n).min(axis=1))
-    moved = label != np.arange(n)
-    return nodes[moved], nodes[label[moved]]
-
-
-def _links(percent: int):
-    """Reads rows sorted by group; holds one group at a time, of at most two blocks."""
+    postings = sketches.select("node", F.explode("postings").alias("posting"))
+    counts = stored(postings.groupBy("posting").count().filter("count > 1"))
+    shared = postings.join(counts, "posting").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("count", "posting"))).alias("own"))
+    rarest = F.slice("own", 1, F.size("own") - MATCHES + 1)
+    kept = stored(shared.filter(F.size("own") >= MATCHES).select("node", F.explode(F.transform(rarest, lambda p: p["posting"])).alias("posting")))
+    discard(counts)
+    members = kept.groupBy("posting").agg(F.count("*").alias("members")).filter("members > 1")
+    return kept.join(members, "posting")
+
+
+def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Deals the nodes of each group over blocks, and copies them to a `place` for every pair of blocks.
+
+    Rows of one place are then adjacent; each pair of nodes of a group has a common place.
+    """
+    block = F.pmod(F.xxhash64("node"), blocks)
+    paired = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    place = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    return paired.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of each run of rows with one `place`, the first column, from rows sorted by it."""
+    held = None
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        columns = columns if held is None else [np.concatenate(pair) for pair in zip(held, columns, strict=True)]
+        starts = np.flatnonzero(np.diff(columns[0], prepend=columns[0][:1] + 1)) if len(columns[0]) else [0]
+        for start, end in zip(starts, starts[1:], strict=False):
+            yield [c[start:end] for c in columns]
+        held = [c[starts[-1] :] for c in columns]
+    if held is not None:
+        yield held
+
+
+def _linking(alike: Callable[..., Callable[[int, np.ndarray], np.ndarray]]):
+    """Writes as few links (a, b) as connect the nodes of each place that `alike` calls alike."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, nodes, sets = None, [], []
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def written() -> pa.RecordBatch:
-            a, b = (np.concatenate([x[k] for x in found] or [np.empty(0, np.int64)]) for k in (0, 1))
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-        for batch in batches:
-            keys = zip(*(batch.column(k).to_pylist() for k in ("posting", "low", "high")), strict=True)
-            rows = zip(keys, batch.column("node").to_pylist(), batch.column("shingles").to_pylist(), strict=True)
-            for key, node, shingles in rows:
-                if key != group:
-                    if len(nodes) > 1:
-                        found.append(_links_of_group(np.array(nodes), sets, percent))
-                    group, nodes, sets = key, [], []
-                nodes.append(node)
-                sets.append(np.frombuffer(shingles, np.uint64))
-            yield written()
-        if len(nodes) > 1:
-            found.append(_links_of_group(np.array(nodes), sets, percent))
-        yield written()
+        written = lambda a, b: pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for _, nodes, *columns in _places(batches):
+            if len(nodes) > 1:
+                label = merged(len(nodes), alike(*columns))
+                moved = label != np.arange(len(nodes))
+                a.append(nodes[moved])
+                b.append(nodes[label[moved]])
+                if len(a) >= 10_000:
+                    yield written(a, b)
+                    a, b = a[:1], b[:1]
+        yield written(a, b)
 
     return links
 
 
+def _matching(signatures: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which others agree with a member in `MATCHES` coordinates."""
+    table = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, COORDINATES)
+    return lambda i, others: (table[others] == table[i]).sum(axis=1) >= MATCHES
+
+
+def _similar(percent: int):
+    """Which others agree with a member in `MATCHES` coordinates and in enough of their full sets."""
+
+    def alike(signatures: np.ndarray, sets: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        matching, sets = _matching(signatures), [np.frombuffer(s, np.uint64) for s in sets]
+        sizes = np.array([len(s) for s in sets])
+
+        def linked(i: int, others: np.ndarray) -> np.ndarray:
+            found = matching(i, others)
+            chosen = np.flatnonzero(found)
+            for part in np.split(chosen, range(100, len(chosen), 100)) if len(chosen) else []:
+                near = others[part]
+                values = np.concatenate([sets[j] for j in near])
+                place = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
+                common = np.add.reduceat(sets[i][place] == values, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                found[part] = (100 + percent) * common >= percent * (sizes[i] + sizes[near])
+            return found
+
+        return linked
+
+    return alike
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -176,44 +185,38 @@ def near_duplicates(
     are. Rows with the same id and text give equal rows; a null id is never a component's id
     unless all its documents have null ids. Other columns are not read.
 
-    Comparisons within a group of differing near copies grow with the square of its size, in
-    blocks of `BLOCK` documents; only the links that connect the group are written.
+    A posting list of more than `LIST_BLOCK` different sets, or a group of candidates with more than
+    `SET_BLOCK` shingles, is compared in pairs of blocks by as many tasks. Within a block, documents
+    that links already connect are not compared again.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = checkpointed(docs.select("id", _sketch(width)("text").alias("s")).select("id", "s.*"))
+    sketches = stored(docs.select("id", F.xxhash64("text").alias("text_hash"), _sketch(width)("text").alias("s")).select("id", "text_hash", "s.*"))
     full = sketches.filter("n_shingles > 0")
-    postings = full.dropDuplicates(["node"]).select("node", F.explode("postings").alias("posting"))
-    meetings = checkpointed(rarest_postings(postings))
-
-    members = meetings.select("node").distinct()
-    chosen = full.groupBy("node").agg(F.min_by("id", F.struct(F.col("id").isNull(), "id")).alias("id")).join(members, "node")
-    texts = docs.join(chosen, docs["id"].eqNullSafe(chosen["id"])).select("node", "text")
-    sets = (
-        texts.filter(_sketch(width)("text")["node"] == F.col("node"))
-        .dropDuplicates(["node"])
-        .select("node", _shingles(width)("text").alias("shingles"))
-    )
-    blocks = F.ceil(F.col("members") / BLOCK)
-    block = F.pmod(F.xxhash64("node"), blocks)
-    groups = meetings.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-    groups = groups.select(
-        "posting", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-    edges = (
-        groups.join(sets, "node")
-        .repartition("posting", "low", "high")
-        .sortWithinPartitions("posting", "low", "high")
-        .mapInArrow(_links(percent), "a bigint, b bigint")
-    )
-    components = connected_components(edges)
-
-    smallest = full.groupBy("node").agg(F.min("id").alias("id"))
-    labelled = smallest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ids = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_node = labelled.join(ids, "component").select("node", "component_id")
-    linked = full.select("id", "n_shingles", "node").join(by_node, "node").select("id", "n_shingles", "component_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "text_hash", "n_shingles", "signature"))
+    nodes = full.groupBy("node").agg(first.alias("first")).select("node", "first.*")
+
+    meetings = rarest_postings(full)
+    lists = _in_blocks(meetings.join(nodes.select("node", "signature"), "node"), "posting", F.ceil(F.col("members") / LIST_BLOCK))
+    candidates = connected_components(lists.select("place", "node", "signature").mapInArrow(_linking(_matching), "a bigint, b bigint"))
+
+    sizes = candidates.join(nodes, "node")
+    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("blocks"))
+    chosen = stored(sizes.join(blocks, "component").select("component", "blocks", "node", "signature", "id", "text_hash"))
+    key = F.xxhash64("id", "text_hash")
+    texts = with_partner_flag(docs.withColumn("text_hash", F.xxhash64("text")), key, chosen, key, "possible").filter("possible")
+    same = texts["id"].eqNullSafe(chosen["id"]) & (texts["text_hash"] == chosen["text_hash"])
+    sets = texts.join(chosen, same).select("component", "blocks", "node", "signature", "text").dropDuplicates(["node"])
+    sets = sets.withColumn("shingles", _shingles(width)("text"))
+    places = _in_blocks(sets, "component", F.col("blocks")).select("place", "node", "signature", "shingles")
+    linked = connected_components(places.mapInArrow(_linking(_similar(percent)), "a bigint, b bigint"))
+
+    ids = nodes.select("node", "id")
+    smallest = linked.join(ids, "node").groupBy("component").agg(F.min("id").alias("component_id"))
+    groups = linked.join(smallest, "component").select("node", "component_id")
+    by_node = ids.join(groups, "node", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))
+    found = full.select("id", "n_shingles", "node").join(by_node, "node").select("id", "n_shingles", "component_id")
     alone = sketches.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return linked.unionByName(alone).select(
+    return found.unionByName(alone).select(
         F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
@@ -223,12 +226,12 @@ def deduplicated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     The document of the smallest id stays. Documents without words all stay. Of repeated rows with
     the same id and text one stays; rows of one id with different texts stay if any of them does.
+    Only rows that may have to go are shuffled.
     """
-    kept = near_duplicates(docs, id_col, text_col, width, percent).filter("kept").select(F.col(id_col).alias("kept_id")).distinct()
-    repeat = "repeated text"
-    return (
-        docs.join(kept, docs[id_col].eqNullSafe(F.col("kept_id")), "left_semi")
-        .withColumn(repeat, F.xxhash64(text_col))
-        .dropDuplicates([id_col, repeat])
-        .drop(repeat)
-    )
+    found = near_duplicates(docs, id_col, text_col, width, percent).groupBy(F.col(id_col).alias("id"))
+    doubtful = stored(found.agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).filter("rows > 1 or not kept"))
+    own = F.col("row").getField(id_col)
+    rows = with_partner_flag(docs.select(F.struct("*").alias("row")), F.xxhash64(own), doubtful, F.xxhash64("id"), "possible")
+    gone = doubtful.filter("not kept").select("id")
+    checked = rows.filter("possible").join(gone, own.eqNullSafe(gone["id"]), "left_anti").select("row.*").dropDuplicates([id_col, text_col])
+    return rows.filter("not possible").select("row.*").unionByName(checked)
