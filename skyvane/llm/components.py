@@ -77,3 +77,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def with_component_ids(members: DataFrame, links: DataFrame) -> DataFrame:
+    """`members` (node, id, ...) with `component_id`: the smallest id among all nodes that links (a, b) connect."""
+    linked = connected_components(links)
+    ids = members.groupBy("node").agg(F.min("id").alias("first"))
+    smallest = linked.join(ids, "node").groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = linked.join(smallest, "component").select("node", "component_id")
+    by_node = ids.join(groups, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
+    return members.join(by_node, "node")

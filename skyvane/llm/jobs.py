@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from skyvane.llm.chat import formatted, trained_text, turns_of
 from skyvane.llm.decontamination import contamination
+from skyvane.llm.fingerprints import fingerprint_groups
 from skyvane.llm.language_model import corpus_scores
 from skyvane.llm.line_rules import base_failed, cleaned_lines, keeps_enough
 from skyvane.llm.main_text import main_text
 from skyvane.llm.near_duplicates import near_duplicates
 from skyvane.llm.packing import pack
 from skyvane.llm.personal_data import BASE_KINDS, personal_spans
+from skyvane.llm.phrases import collocations
 from skyvane.llm.quality import THRESHOLD, fit_quality
 
 
@@ -123,3 +125,14 @@ def packing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def phrase_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words belong together most."""
+    return collocations(_table(spark, base_dir, "documents"), most=2000)
+
+
+def fingerprint_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint, and the group of near fingerprints that it belongs to."""
+    found = fingerprint_groups(_table(spark, base_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

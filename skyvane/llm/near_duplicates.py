@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.llm.components import connected_components, merged
+from skyvane.llm.components import connected_components, merged, with_component_ids
 from skyvane.llm.prefilter import with_partner_flag
 from skyvane.llm.storage import discard, stored
 from skyvane.llm.words import shingle_set
@@ -208,13 +208,8 @@ def near_duplicates(
     sets = texts.join(chosen, same).select("component", "blocks", "node", "signature", "text").dropDuplicates(["node"])
     sets = sets.withColumn("shingles", _shingles(width)("text"))
     places = _in_blocks(sets, "component", F.col("blocks")).select("place", "node", "signature", "shingles")
-    linked = connected_components(places.mapInArrow(_linking(_similar(percent)), "a bigint, b bigint"))
-
-    ids = nodes.select("node", "id")
-    smallest = linked.join(ids, "node").groupBy("component").agg(F.min("id").alias("component_id"))
-    groups = linked.join(smallest, "component").select("node", "component_id")
-    by_node = ids.join(groups, "node", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))
-    found = full.select("id", "n_shingles", "node").join(by_node, "node").select("id", "n_shingles", "component_id")
+    links = places.mapInArrow(_linking(_similar(percent)), "a bigint, b bigint")
+    found = with_component_ids(full.select("id", "n_shingles", "node"), links).select("id", "n_shingles", "component_id")
     alone = sketches.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.unionByName(alone).select(
         F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
