@@ -1,17 +1,20 @@
 """Spelling variants of frequent words, found by an index of variable-length grams.
 
-Words are cut into grams of 2 letters, or longer ones where those are frequent, so that no list of
-words grows long just because its gram is common. For each word, the number of grams that one edit
-can affect is known from its own grams. All others stay, so a variant is found by merging as many
-lists of the word's rarest grams as can be affected, and one more; each find is verified.
+Words are cut into overlapping grams: two letters, or three where those are frequent. An edit changes
+only the grams that touch it, and which those are is known for each word and each place. So for an
+edit in a certain part of a word, a variant stands in the lists of all grams that the edit leaves as
+they are. These lists are merged into one, by a hash of all those grams and their places, and each
+variant found in it is verified.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import accumulate, chain
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,11 @@ MIN_LENGTH = 7
 MIN_COUNT = 2
 DOMINANCE = 10
 SHORTEST_GRAM = 2
-LONGEST_GRAM = 5
-# A gram of more than two letters is used if it makes up one part in so many of all grams of its length.
+LONGEST_GRAM = 3
+# A gram of more than two letters is used if it makes up one part in so many of all grams of two letters.
 SHARE = 20_000
-_GRAMS = "array<struct<gram: string, start: int, probed: boolean>>"
+# Parts of a word in which edits are looked for one by one.
+PARTS = 7
 
 
 def word_runs(text: str, min_length: int = 1) -> Column:
@@ -33,78 +37,77 @@ def word_runs(text: str, min_length: int = 1) -> Column:
     return F.regexp_extract_all(lower, F.lit(f"[a-z\\u00C0-\\u00FF]{{{min_length},}}"), F.lit(0))
 
 
-def frequent_grams(words: DataFrame, longest: int) -> dict[str, int]:
-    """How many words hold each gram of 3 to `longest` letters that is frequent; at most `SHARE` for each length.
+def frequent_grams(words: DataFrame) -> set[str]:
+    """The frequent grams of 3 to `LONGEST_GRAM` letters, at most `SHARE` of each length.
 
-    The beginning of a frequent gram is at least as frequent, so the grams form a tree.
+    Whatever a frequent gram begins with is at least as frequent, so the grams form a tree.
     """
     starts = F.sequence(F.lit(1), F.length("word") - SHORTEST_GRAM + 1)
     gram = lambda size: F.transform(starts, lambda at: F.struct(F.lit(size).alias("size"), F.substring("word", at, F.lit(size)).alias("gram")))
-    grams = words.select(F.explode(F.concat(*map(gram, range(SHORTEST_GRAM, longest + 1)))).alias("g")).select("g.*")
+    grams = words.select(F.explode(F.concat(*map(gram, range(SHORTEST_GRAM + 1, LONGEST_GRAM + 1)))).alias("g")).select("g.*")
     counts = grams.filter(F.length("gram") == F.col("size")).groupBy("gram").count()
-    least = F.lit(grams.filter(F.col("size") == SHORTEST_GRAM).count() / SHARE)
-    return {r["gram"]: r["count"] for r in counts.filter((F.length("gram") > SHORTEST_GRAM) & (F.col("count") > least)).collect()}
+    least = (words.agg(F.sum(F.length("word") - SHORTEST_GRAM + 1)).first()[0] or 0) / SHARE
+    return {r["gram"] for r in counts.filter(F.col("count") > least).select("gram").collect()}
 
 
-def gram_lengths(word: str, grams: dict[str, int], longest: int) -> list[int]:
-    """For each place in a word but the last, the length of the longest gram of the tree that begins there."""
-    lengths = []
-    for start in range(len(word) - SHORTEST_GRAM + 1):
-        size = SHORTEST_GRAM
-        while size < longest and start + size < len(word) and word[start : start + size + 1] in grams:
-            size += 1
-        lengths.append(size)
-    return lengths
-
+def cut_grams(word: str, frequent: set[str]) -> list[tuple[str, int]]:
+    """For each place in a word but the last, the longest gram there, and where the letters that decide on it end.
 
-def affected(lengths: list[int], longest: int) -> int:
-    """How many of a word's grams one edit can change at most.
-
-    An edit changes a gram if it touches one of its letters, or the letter after it, which ended the
-    search for a longer gram.
+    These are its own letters, and the next one if that could have made it longer.
     """
-    touched = [0] * (len(lengths) + longest + 1)
-    for start, size in enumerate(lengths):
-        for place in range(start, min(start + size, start + longest - 1) + 1):
-            touched[place] += 1
-    return max(touched)
-
-
-def _decomposed(grams: dict[str, int], longest: int):
-    @F.arrow_udf(_GRAMS)
-    def decomposed(words: pa.Array) -> pa.Array:
-        found = []
-        for word in words.to_pylist():
-            lengths = gram_lengths(word, grams, longest)
-            own = [(word[start : start + size], start) for start, size in enumerate(lengths)]
-            rarest = set(sorted(range(len(own)), key=lambda i: grams.get(own[i][0], 0))[: affected(lengths, longest) + 1])
-            found.append([{"gram": gram, "start": start, "probed": start in rarest} for gram, start in own])
-        return pa.array(found, pa.list_(pa.struct([("gram", pa.string()), ("start", pa.int32()), ("probed", pa.bool_())])))
-
-    return decomposed
+    grams = []
+    for start in range(len(word) - SHORTEST_GRAM + 1):
+        end = start + SHORTEST_GRAM
+        while end - start < LONGEST_GRAM and end < len(word) and word[start : end + 1] in frequent:
+            end += 1
+        grams.append((word[start:end], end + (end - start < LONGEST_GRAM)))
+    return grams
 
 
-def near_words(words: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """(word, other) for all `word`s of at least `min_length` letters that differ in one letter, in both directions.
+def merged_lists(word: str, frequent: set[str]) -> list[tuple[int, bool]]:
+    """The lists that a word stands in, each with whether it is there as the longer word of a pair.
 
-    A gram before the edit keeps its distance from the beginning of the word, one after it keeps
-    that from the end. So lists are kept by gram, place and length of word.
+    A list is for words of one length with an edit in one part of them, and for words with one more
+    letter in that part. It has the grams before and after the part that the edit leaves as they are.
     """
-    longest = min(LONGEST_GRAM, min_length - SHORTEST_GRAM)
-    cut = words.select("word", F.length("word").alias("length"), _decomposed(frequent_grams(words, longest), longest)("word").alias("grams"))
-    posted = stored(cut.select("word", "length", F.explode("grams").alias("g")).select("word", "length", "g.*"))
-    place = lambda start, length: F.struct((F.col("start") + start).alias("start"), (F.col("length") + length).alias("length"))
-    searched = posted.filter("probed").select(F.col("word").alias("shorter"), "gram", F.explode(F.array(place(0, 0), place(0, 1), place(1, 1))).alias("at"))
-    pairs = searched.select("shorter", "gram", "at.*").join(posted.drop("probed"), ["gram", "start", "length"])
-    same = F.length("shorter") == F.col("length")
-    near = pairs.filter((~same | (F.col("shorter") < F.col("word"))) & (F.levenshtein("shorter", "word", 1) == 1)).select("shorter", "word").distinct()
-    return near.select("word", F.col("shorter").alias("other")).unionByName(near.select(F.col("shorter").alias("word"), F.col("word").alias("other")))
+    grams, lists = cut_grams(word, frequent), []
+    for more in (0, 1):
+        length = len(word) - more
+        for part in range(PARTS):
+            start, end = part * length // PARTS, (part + 1) * length // PARTS + more
+            before = [gram for gram, decided in grams if decided <= start]
+            name = f"{length} {part} {' '.join(before)}|{' '.join(gram for gram, _ in grams[end:])}"
+            lists.append((xxhash.xxh64_intdigest(name) - 2**63, bool(more)))
+    return lists
+
+
+def _lists(frequent: set[str]):
+    @F.arrow_udf("array<struct<list: bigint, longer: boolean>>")
+    def lists(words: pa.Array) -> pa.Array:
+        found = [merged_lists(word, frequent) for word in words.to_pylist()]
+        flat = list(chain.from_iterable(found))
+        entries = pa.StructArray.from_arrays([pa.array([n for n, _ in flat], pa.int64()), pa.array([m for _, m in flat], pa.bool_())], ["list", "longer"])
+        return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, found))], pa.int32()), entries)
+
+    return lists
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """(word, other) for all distinct `word`s that differ in one letter, in both directions."""
+    posted = words.select("word", F.explode(_lists(frequent_grams(words))("word")).alias("at")).select("word", "at.*")
+    a, b = posted.alias("a"), posted.alias("b")
+    # Both sides are one shuffle, since neither is filtered alone.
+    ordered = F.struct("a.longer", "a.word") < F.struct("b.longer", "b.word")
+    once = F.col("a.longer").cast("int") + F.col("b.longer").cast("int") < 2
+    pairs = a.join(b, (F.col("a.list") == F.col("b.list")) & ordered & once)
+    near = pairs.filter(F.levenshtein("a.word", "b.word", 1) == 1).select(F.col("a.word").alias("word"), F.col("b.word").alias("other")).distinct()
+    return near.select("word", "other").unionByName(near.select(F.col("other").alias("word"), F.col("word").alias("other")))
 
 
 def spelling_variants(words: DataFrame, word_col: str = "word", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """Groups misspelt words under their usual form. `words` has one row for each occurrence of a word.
 
-    One row per distinct word of at least `min_length` letters (4 or more) and `min_count`
+    One row per distinct word of at least `min_length` letters and `min_count`
     occurrences: `word`; `form`, the most frequent word that differs from it in one letter (of
     equally frequent ones the first in order), if that is at least `DOMINANCE` times as frequent,
     else null; `root`, where forms of forms end, the word itself if it has none; `n` occurrences;
@@ -114,7 +117,7 @@ def spelling_variants(words: DataFrame, word_col: str = "word", min_length: int
     counted = words.select(F.col(word_col).alias("word")).filter(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     counted = stored(counted.filter(F.col("n") >= min_count))
     usual = F.min(F.struct((-F.col("other_n")).alias("rank"), "other"))
-    near = near_words(counted.select("word"), min_length).join(counted.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
+    near = near_words(counted.select("word")).join(counted.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
     near = near.groupBy("word").agg(F.count("*").alias("n_near"), usual.alias("usual"))
     found = counted.join(near, "word", "left").withColumn("form_n", -F.col("usual.rank"))
     dominant = F.col("form_n") >= DOMINANCE * F.col("n")

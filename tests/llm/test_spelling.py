@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from skyvane.llm.spelling import affected, gram_lengths, spelling_variants, word_runs
+from skyvane.llm.spelling import merged_lists, spelling_variants, word_runs
 
 
 def edits(word: str) -> set[str]:
@@ -48,15 +48,15 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     assert spelling_variants(spark.createDataFrame([(None,)], "word string")).count() == 0
 
 
-def test_an_edit_leaves_enough_grams():
+def test_words_one_edit_apart_share_a_list():
     rng = random.Random(2)
-    for _ in range(300):
-        grams = {"".join(rng.choice("ab") for _ in range(5)) for _ in range(8)}
-        grams = dict.fromkeys((g[:k] for g in grams for k in (3, 4, 5)), 1)
-        cut = lambda word: Counter(word[i : i + n] for i, n in enumerate(gram_lengths(word, grams, 5)))
-        word = "".join(rng.choice("ab") for _ in range(rng.randrange(7, 12)))
-        least = len(word) - 1 - affected(gram_lengths(word, grams, 5), 5)
-        assert least >= 1 and all((cut(word) & cut(other)).total() >= least for other in edits(word))
+    for _ in range(200):
+        frequent = {"".join(rng.choice("ab") for _ in range(3)) for _ in range(4)}
+        word = "".join(rng.choice("ab") for _ in range(rng.randrange(4, 12)))
+        own = {name for name, longer in merged_lists(word, frequent) if not longer}
+        for other in edits(word):
+            if len(other) >= len(word):
+                assert own & {name for name, longer in merged_lists(other, frequent) if longer == (len(other) > len(word))}
 
 
 def test_word_runs(spark):
