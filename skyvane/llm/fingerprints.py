@@ -26,7 +26,7 @@ SEED = 42
 WIDTH = 3
 MAX_DIFFERENCES = 2
 # Fingerprints in a range, until there are so many ranges; then the ranges grow.
-RANGE = 20_000
+RANGE = 60_000
 MAX_RANGES = 4096
 _FANOUT = 8
 _SEARCHED = 2000
