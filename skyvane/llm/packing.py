@@ -31,6 +31,9 @@ MAX_CACHED_CHUNKS = 1_000_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
+# White space of this length is encoded apart; the encoder's own splitting fails on runs of about a million.
+_LONG = 10_000
+_LONG_SPACE = re.compile(rf"([^\S\x1C-\x1F]{{{_LONG},}})")
 
 
 @functools.cache
@@ -58,17 +61,23 @@ def token_encoder(path: str, added: tuple[tuple[str, int], ...] = ()) -> Callabl
 
     known = Known()
 
-    def encode(texts: list[str]) -> list[bytes]:
-        encoded = []
-        for text in texts:
-            if any(token in text for token, _ in added):
-                encoded.append(array("I", encoding.encode(text, allowed_special="all")).tobytes())
-            else:
-                parts = [text] if _OTHER_SPACE.search(text) else _CHUNK.findall(text)
-                encoded.append(b"".join(map(known.__getitem__, parts)))
-        return encoded
-
-    return encode
+    def encoded(text: str) -> bytes:
+        if any(token in text for token, _ in added):
+            return array("I", encoding.encode(text, allowed_special="all")).tobytes()
+        parts = [text] if _OTHER_SPACE.search(text) else _CHUNK.findall(text)
+        return b"".join(map(known.__getitem__, parts))
+
+    def encoded_apart(text: str) -> bytes:
+        """Long white space is one piece of the split pattern, but for its last character if something follows."""
+        parts = _LONG_SPACE.split(text)
+        found = [encoded(parts[0])]
+        for space, after in zip(parts[1::2], parts[2::2], strict=True):
+            piece = space[:-1] if after else space
+            found.append(array("I", encoding._encode_single_piece(piece)).tobytes())
+            found.append(encoded(space[len(piece) :] + after))
+        return b"".join(found)
+
+    return lambda texts: [encoded_apart(text) if len(text) >= _LONG else encoded(text) for text in texts]
 
 
 def differencing(sizes: list[int], bins: int) -> list[list[int]]:

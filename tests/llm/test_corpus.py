@@ -26,7 +26,7 @@ from skyvane.llm.language_model import corpus_scores
 from skyvane.llm.line_rules import base_failed, cleaned_lines, keeps_enough
 from skyvane.llm.main_text import main_text
 from skyvane.llm.near_duplicates import deduplicated, near_duplicates
-from skyvane.llm.packing import fitting, pack, sequences
+from skyvane.llm.packing import fitting, pack, sequences, token_encoder
 from skyvane.llm.personal_data import _anchors, find_spans, personal_spans, redacted
 from skyvane.llm.quality import fit_quality
 from skyvane.llm.url_lists import judged_captures
@@ -203,6 +203,16 @@ def test_added_tokens_have_the_tokenizers_ids(spark, tmp_path):
     assert found == {i: (len(own), zlib.crc32(np.array(own, "<u4").tobytes())) for i, own in enumerate(ids)}
 
 
+def test_very_long_white_space_has_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer, encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), token_encoder(f"{folder}/byte_bpe_50k.tiktoken")
+    texts = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "x." + " \t" * 20_000 + " été\u00a0" + "\u00a0" * 15_000 + "1", "\n" * 9_999 + " a" + " " * 10_000]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_line_rules_drop_lines_and_judge_the_rest(spark):
     rng = random.Random(4)
     good = prose(rng, 60)
