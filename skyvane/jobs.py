@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from skyvane.plans import forecast as fc
 from skyvane.operators import payloads as pl
 from skyvane.plans import accuracy as ac
+from skyvane.plans import backfill as bf
 from skyvane.plans import demand as dm
 from skyvane.plans import models as md
 from skyvane.plans import operations as op
 from skyvane.plans import predictions as pr
 from skyvane.plans import reports as rp
+from skyvane.plans import response_cache as rc
 from skyvane.plans import run_accuracy as ra
 from skyvane.plans import series as se
 from skyvane.plans import weather as wx
@@ -586,3 +588,15 @@ def write_weather_tables(spark: SparkSession, base_dir: str, out_dir: str) -> di
 def write_weather_records(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Answer every weather request and store the JSON records as JSON-lines files."""
     sinks.write_records(export_weather_records(spark, base_dir), out_dir)
+
+
+def replay_response_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per weather request, whether a one-hour response cache would have answered it."""
+    t = WeatherTables(spark, base_dir)
+    return rc.replay_response_cache(t.weather_requests, t.catalog, t.sites)
+
+
+def plan_archive_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date ranges still to fetch from the archive, so that every published prediction can be scored."""
+    t = WeatherTables(spark, base_dir)
+    return bf.plan_archive_backfill(t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)

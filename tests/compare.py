@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["sites", "catalog", "predictions", "requests", "weather_requests", "payloads", "model_reports"]
+TABLES = [
+    "sites", "catalog", "predictions", "requests", "weather_requests", "payloads", "model_reports",
+    "training_runs", "run_predictions", "archive_payloads",
+]
 
 
 def _norm(v):
