@@ -6,27 +6,15 @@ bounds of its time axis, so its arrays are never expanded: a response of a week
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyvane.operators.payloads import with_validation
+from skyvane.operators.payloads import axis_columns, days_of_axis, steps_of_day, with_validation
 from skyvane.plans.operations import keyed_run_rows
 
-HOUR_S, DAY_S = 3600, 86_400
 WHOLE_DAY = 2**24 - 1
 
 
-def _hours_on_axis(day: Column) -> Column:
-    """The hours of a local day, as bits, at which the response's axis has a step."""
-
-    def bit(hour: int) -> Column:
-        since = day * DAY_S + hour * HOUR_S - F.col("start")
-        on_axis = (since >= 0) & (since <= F.col("last") - F.col("start")) & (since % F.col("step_s") == 0)
-        return F.when(on_axis, 1 << hour).otherwise(0)
-
-    return sum(map(bit, range(1, 24)), bit(0))
-
-
 def covered_hours(archive_payloads: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
     """(province, day, covered): per site and local day, the hours that valid hourly archive responses cover.
 
@@ -34,12 +22,9 @@ def covered_hours(archive_payloads: DataFrame, catalog: DataFrame, sites: DataFr
     """
     hourly = archive_payloads.where("dataset = 'archive' and resolution = 'hourly'")
     at_site = hourly.join(sites.select("province", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")), ["latitude", "longitude"])
-    start = F.col("time_start") + F.col("utc_offset_s")
-    axes = with_validation(at_site, catalog).where("valid and n_steps > 0").select(
-        "province", "step_s", start.alias("start"), (start + (F.col("n_steps") - 1) * F.col("step_s")).alias("last")
-    )
-    days = axes.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / DAY_S), F.floor(F.col("last") / DAY_S))))
-    return days.groupBy("province", "day").agg(F.bit_or(_hours_on_axis(F.col("day"))).alias("covered"))
+    axes = with_validation(at_site, catalog).where("valid and n_steps > 0").select("province", *axis_columns())
+    days = axes.withColumn("day", days_of_axis())
+    return days.groupBy("province", "day").agg(F.bit_or(steps_of_day(F.col("day"))).alias("covered"))
 
 
 def plan_archive_backfill(
