@@ -80,7 +80,9 @@ def request_retry_patterns(client_requests: DataFrame, predictions: DataFrame, s
     )
     later = Window.partitionBy(*place).orderBy("at", "request_id")
     alike = Window.partitionBy(*place, "date_raw", "hour_raw").orderBy("at", "request_id")
-    next_ok = F.first(F.when(F.col("ok"), F.col("at")), ignorenulls=True).over(later.rowsBetween(1, Window.unboundedFollowing))
+    # Backwards, the next answered lookup is the last one seen, so the window only ever adds a row.
+    backwards = Window.partitionBy(*place).orderBy(F.desc("at"), F.desc("request_id")).rowsBetween(Window.unboundedPreceding, -1)
+    next_ok = F.last(F.when(F.col("ok"), F.col("at")), ignorenulls=True).over(backwards)
     soon = lambda at: ~F.col("ok") & (at <= F.col("at") + window_s * 1_000_000)
     rows = rows.withColumns({"_next": F.lead("at").over(later), "_ok": next_ok, "_alike": F.lead("at").over(alike)})
     return (
