@@ -25,8 +25,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 GROUP = 32
 MARGIN = 64
-# Words that a worker remembers; they take some 200 MB.
-MAX_CACHED_CHUNKS = 1_000_000
+# Words that a worker remembers; they take some 100 MB.
+MAX_CACHED_CHUNKS = 500_000
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")

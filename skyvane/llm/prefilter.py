@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 4,096 rows of 4 kB: the table never takes more than 16 MB, whatever it is made from.
-_BITS = 2**27
+# 1,024 rows of 4 kB: the table never takes more than 4 MB, whatever it is made from.
+_BITS = 2**25
 _ROW = 2**15
 
 
@@ -14,7 +14,7 @@ def with_partner_flag(rows: DataFrame, key: Column, partners: DataFrame, partner
     """`rows` with a column `flag` that is false only where no partner has the row's key.
 
     Keys are 64-bit hashes. Every row with a partner is flagged, and so are a few others: a share
-    of at most (number of partners) / 2^27. An exact join of the flagged rows has to follow.
+    of at most (number of partners) / 2^25. An exact join of the flagged rows has to follow.
     """
     place = lambda of: F.pmod(of, F.lit(_BITS))
     bits = partners.select(place(partner_key).alias("place")).groupBy(F.expr(f"place div {_ROW}").alias("partner row"))
