@@ -38,6 +38,8 @@ TIMEZONE = "Asia/Bangkok"
 FRESH_FOR_S = 3600
 # A payload that answers up to the square of this many requests is not copied.
 COPY_SHARE = 4
+# Tasks over which the requests of one specification are spread when they look for its payload.
+SPREAD = 32
 
 WEATHER_STATUSES = ["invalid_resolution", "invalid_parameter", "no_payload", "malformed_payload", "ok"]
 
@@ -121,11 +123,11 @@ def chosen_payloads(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     return newest.join(checked, "payload_id")
 
 
-def _spec_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+def _spec_join(left: DataFrame, right: DataFrame, how: str, keys: list[str] = SPEC_COLUMNS) -> DataFrame:
     """Join on every specification column with null equal to null."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in SPEC_COLUMNS else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in SPEC_COLUMNS]
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in SPEC_COLUMNS])
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
 def _status() -> Column:
@@ -210,9 +212,13 @@ def answered_requests(
     )
     newest = newest_per_spec(payloads).select(*SPEC_COLUMNS, "payload_id")
     needed = _spec_join(newest, demand, "inner")
-    matched = _spec_join(planned, needed, "left").withColumn("payload_id", F.when(F.col("valid"), F.col("payload_id")))
-    # Requests without a payload share no copies; their own hash spreads them.
+    # A third of all requests may have one specification. Its narrow row is repeated, so that no task gets them all.
     spread = F.xxhash64("request_id")
+    repeated = needed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    dealt = planned.withColumn("part", F.pmod(spread, F.lit(SPREAD)))
+    matched = _spec_join(dealt, repeated, "left", [*SPEC_COLUMNS, "part"]).drop("part")
+    matched = matched.withColumn("payload_id", F.when(F.col("valid"), F.col("payload_id")))
+    # Requests without a payload share no copies; their own hash spreads them.
     matched = matched.withColumn("copy", F.coalesce(F.pmod(spread, F.when(F.col("valid"), F.col("copies"))), spread))
 
     copied = (
