@@ -10,7 +10,7 @@ generator, so no payload is ever regrouped or collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyvane.functions.times import epoch_to_local
@@ -60,15 +60,15 @@ def step_count(time_start: Column, time_end: Column, step_s: Column) -> Column:
     )
 
 
-def steps_of_day(day: Column, phase: Column | int = 0) -> Column:
-    """The hours of a day, as 24 bits, at which an axis has a step ``phase`` seconds after the full hour.
+def steps_of_day(day: Column) -> Column:
+    """The full hours of a day, as 24 bits, at which an axis has a step.
 
     ``day`` counts from 1970.  The axis is given by the columns ``start`` and
     ``last``, its first and last step in local epoch seconds, and ``step_s``.
     """
 
     def bit(hour: int) -> Column:
-        since = day * 86_400 + hour * 3600 + phase - F.col("start")
+        since = day * 86_400 + hour * 3600 - F.col("start")
         on_axis = (since >= 0) & (since <= F.col("last") - F.col("start")) & (since % F.col("step_s") == 0)
         return F.when(on_axis, 1 << hour).otherwise(0)
 
@@ -206,51 +206,6 @@ def series_rows(p: DataFrame, carry: list[str]) -> DataFrame:
     )
 
 
-def newest_steps(payloads: DataFrame, keys: list[str]) -> DataFrame:
-    """(payload_id, steps): of each validated series payload, the steps for which no newer one has a value.
-
-    Payloads compete if they agree in ``keys``.  Only their axes are
-    compared, a day at a time, so a step that many payloads hold is found
-    without expanding any of them.  Payloads without such steps are left out.
-    """
-    phases = F.array_distinct(F.transform(F.sequence(F.lit(0), F.least(F.col("n_steps"), F.lit(3600)).cast("int") - 1), lambda i: F.pmod(F.col("start") + i * F.col("step_s"), F.lit(3600))))
-    axes = payloads.select("payload_id", "fetched_at", *keys, "n_steps", *axis_columns())
-    days = axes.withColumn("phase", F.explode(phases)).withColumn("day", days_of_axis()).withColumn("own", steps_of_day(F.col("day"), F.col("phase")))
-    newer = Window.partitionBy(*keys, "day", "phase").orderBy(F.desc("fetched_at"), F.desc("payload_id")).rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.coalesce(F.bit_or("own").over(newer), F.lit(0))
-    left = days.withColumn("own", F.col("own").bitwiseAND(F.bitwise_not(taken))).where("own <> 0")
-    step = lambda hour: ((F.col("day") * 86_400 + hour * 3600 + F.col("phase") - F.col("start")) / F.col("step_s")).cast("int")
-    steps = F.transform(F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit("own", hour) == 1), step)
-    return left.groupBy("payload_id").agg(F.flatten(F.collect_list(steps)).alias("steps"))
-
-
-def expand_newest_series(payloads: DataFrame, catalog: DataFrame, variables: list[str], keys: list[str]) -> DataFrame:
-    """The rows of ``expand_valid_series`` whose payload is the newest one that has their step, by ``keys``."""
-    valid = with_validation(payloads, catalog, variables).where(
-        F.col("valid") & F.col("resolution").isin(SERIES_RESOLUTIONS) & (F.col("n_steps") > 0)
-    )
-    entries = F.transform(
-        "catalog_vars",
-        lambda c: F.struct(c["variable"].alias("variable"), c["is_int64"].alias("is_int64"), F.get(F.col("variables"), c["position"]).alias("entry")),
-    )
-    needed = valid.select("payload_id", *keys, "time_start", "step_s", "utc_offset_s", entries.alias("entries"))
-    per_step = needed.join(newest_steps(valid, keys), "payload_id").withColumn("step_index", F.explode("steps"))
-    return per_step.select(
-        "payload_id", *keys, "step_index",
-        epoch_to_local(F.col("time_start") + F.col("step_index") * F.col("step_s"), F.col("utc_offset_s")).alias("local_ts"),
-        F.inline(
-            F.transform(
-                "entries",
-                lambda e: F.struct(
-                    e["variable"].alias("variable"),
-                    F.when(~e["is_int64"], F.nanvl(F.get(e["entry"]["floats"], F.col("step_index")).cast("double"), F.lit(None).cast("double"))).alias("value"),
-                    F.when(e["is_int64"], F.get(e["entry"]["longs"], F.col("step_index"))).alias("int_value"),
-                ),
-            )
-        ),
-    )
-
-
 def expand_current(payloads: DataFrame, catalog: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per current-conditions payload and catalog variable."""
     carry = carry or []

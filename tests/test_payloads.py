@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from skyvane.operators.payloads import (
     expand_current,
-    expand_newest_series,
     expand_valid_series,
     newest_per_spec,
     payload_local_bounds,
@@ -106,27 +103,3 @@ def test_newest_per_spec_null_equal_and_ties(spark):
     ]
     got = {(r["forecast_days"], r["payload_id"], r["n_payloads"]) for r in newest_per_spec(b.payloads(spark, rows)).collect()}
     assert got == {(None, 3, 3), (7, 4, 1)}
-
-
-def test_each_step_is_expanded_from_its_newest_payload(spark):
-    # A forecast of a week is fetched anew every hour; others have steps off the full hour, or are as new.
-    hour = 3600
-    rows = [
-        b.payload(i, "hourly", i * hour, (i + 168) * hour, hour, [(None, [float(i)] * 168, None), (None, None, None)], fetched_at=b.T0 + dt.timedelta(hours=i))
-        for i in range(168)
-    ]
-    rows += [
-        b.payload(200, "hourly", 1800, 1800 + 3 * hour, hour, [(None, [1.0, float("nan"), 3.0], None), (None, [0.0] * 3, None)]),
-        b.payload(201, "hourly", 0, 2 * hour, 1800, [(None, [7.0] * 4, None), (None, None, None)], fetched_at=b.T0 - dt.timedelta(hours=1)),
-        b.payload(202, "hourly", 0, 5 * hour, hour, [(None, [9.0], None), (None, None, None)], fetched_at=b.T0 + dt.timedelta(days=90)),
-        b.payload(203, "hourly", 2 * hour, 4 * hour, hour, [(None, [5.0] * 2, None), (None, None, None)], fetched_at=b.T0 + dt.timedelta(hours=2)),
-    ]
-    table, catalog, variables = b.payloads(spark, rows), b.catalog(spark), ["temperature_2m", "precipitation"]
-    found = expand_newest_series(table, catalog, variables, ["latitude", "longitude"])
-    every = expand_valid_series(table, catalog, variables, carry=["latitude", "longitude", "fetched_at"])
-    pick = F.max_by(F.struct("payload_id", "value"), F.struct("fetched_at", "payload_id")).alias("p")
-    expected = every.groupBy("local_ts", "variable").agg(pick).select("local_ts", "variable", "p.payload_id", "p.value")
-    columns = ["local_ts", "variable", "payload_id", "value"]
-    assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
-    # Two rows for each hour and each half hour: no step is expanded twice.
-    assert found.count() == 2 * (167 + 168 + 3)
