@@ -25,11 +25,14 @@ from skyvane.plans import reports as rp
 from skyvane.plans import response_cache as rc
 from skyvane.plans import run_accuracy as ra
 from skyvane.plans import series as se
+from skyvane.plans import served_forecasts as sf
+from skyvane.plans import site_names as sn
 from skyvane.plans import weather as wx
 from skyvane.sources import sinks
 from skyvane.sources.tables import WeatherTables
 from skyvane.streaming import payload_store as st_store
 from skyvane.streaming import requests as st_req
+from skyvane.streaming import waiting_requests as st_wait
 from skyvane.streaming.common import fresh_run_dir, read_batches, run_available
 
 
@@ -600,3 +603,25 @@ def plan_archive_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date ranges still to fetch from the archive, so that every published prediction can be scored."""
     t = WeatherTables(spark, base_dir)
     return bf.plan_archive_backfill(t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)
+
+
+def replay_served_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lookup, the forecast that stood when it arrived, beside the weather that came."""
+    t = WeatherTables(spark, base_dir)
+    return sf.replay_served_forecasts(t.requests, t.run_predictions, t.training_runs, t.archive_payloads, t.catalog, t.sites)
+
+
+def repair_site_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Misspelt site names in the prediction tables, and the site that each most likely means."""
+    t = WeatherTables(spark, base_dir)
+    return sn.repair_site_names(t.predictions, t.run_predictions, t.sites)
+
+
+def answer_waiting_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather requests answered as responses arrive: from storage, after a wait, or not at all."""
+    t = WeatherTables(spark, base_dir)
+    run_dir = fresh_run_dir(spark, "answer_waiting_requests_stream")
+    sources = [os.path.join(base_dir, f"{name}.parquet") for name in ("weather_requests", "payloads")]
+    for query in st_wait.start_waiting_streams(spark, *sources, t.catalog, t.sites, run_dir):
+        run_available(query)
+    return st_wait.waiting_answers(spark, run_dir)
