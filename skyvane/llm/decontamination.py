@@ -1,8 +1,8 @@
 """Removal of benchmark passages from training documents, with built-in Spark functions only.
 
 Benchmark texts are cut into windows of 13 normalised words. The hashes of the windows' first words
-form a set that every task holds, and each position of every document is looked up in it. Where it
-hits, the whole window is compared, word by word, with the windows of the benchmark.
+form a set of fixed size that every task holds, and each position of every document is looked up in
+it. Where it hits, the whole window is compared with the windows of the benchmark.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
-MAX_BROADCAST_WINDOWS = 1_000_000
-MAX_ANCHORS = 20_000
 _ANCHOR = 4
+# Size of the table of window beginnings that every task holds: 256 kB.
+_BITS = 2**21
 _BLOCK = 1000
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The same for texts that still have capitals.
@@ -27,23 +27,33 @@ def normalised_words(text: str) -> Column:
     return F.array_remove(F.split(lower, _BETWEEN), "")
 
 
-def _anchor(words: Column, start: Column, width: int | Column) -> Column:
-    return F.xxhash64(F.slice(words, start, F.least(F.lit(_ANCHOR), F.lit(width) if isinstance(width, int) else width)))
+def _anchor(words: Column, start: Column, width: Column) -> Column:
+    return F.pmod(F.xxhash64(F.slice(words, start, F.least(F.lit(_ANCHOR), width))), F.lit(_BITS))
 
 
-def _runs(words: Column, width: int, first: Column, anchors: list[int] | None) -> Column:
-    """(position, width, run) of each run of `width` words of a block that begins like a benchmark window.
+def anchor_bits(windows: DataFrame) -> DataFrame:
+    """One row with `anchor_bits`: an array of `_BITS` bits in which those of the windows' anchors are set."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("anchor").bitwiseAND(63).cast("int"))
+    parts = windows.groupBy(F.shiftright("anchor", 6).alias("id")).agg(F.bit_or(bit).alias("bits"))
+    every = windows.sparkSession.range(_BITS // 64).join(parts, "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))))
+    return every.agg(F.transform(in_order, lambda part: part["bits"]).alias("anchor_bits"))
 
-    Only runs that start in the block's first `_BLOCK` words count. Without anchors all do.
-    """
-    last = F.least(F.size(words) - width, F.lit(_BLOCK - 1))
-    starts = F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
-    if anchors is not None:
-        starts = F.filter(starts, lambda i: _anchor(words, i + 1, width).isin(anchors))
+
+def _possible(words: Column, length: int) -> Column:
+    """Where in the first `_BLOCK` words of a block a window may begin, judged by its first `length` words."""
+    starts = F.sequence(F.lit(1), F.least(F.size(words), F.lit(_BLOCK)))
+    anchors = F.transform(starts, lambda i: _anchor(words, i, F.lit(length)))
+    found = lambda a: F.getbit(F.get("anchor_bits", F.shiftright(a, 6).cast("int")), a.bitwiseAND(63).cast("int")) == 1
+    return F.array_compact(F.transform(anchors, lambda a, i: F.when(found(a), i)))
+
+
+def _runs(words: Column, width: int, first: Column, possible: Column) -> Column:
+    """(position, width, run) of the runs of `width` words that start at the possible places of a block."""
     run = lambda i: F.struct(
         (first + i).alias("position"), F.lit(width).alias("width"), F.array_join(F.slice(words, i + 1, width), " ").alias("run")
     )
-    return F.when(last >= 0, F.transform(starts, run)).otherwise(F.array())
+    return F.transform(F.filter(possible, lambda i: i + width <= F.size(words)), run)
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -78,23 +88,24 @@ def contamination(
     have no words and are clean; an empty benchmark leaves all documents clean. Repeated rows give
     equal rows.
 
-    Up to `MAX_BROADCAST_WINDOWS` distinct windows are broadcast; beyond that the same join
-    shuffles both sides. With more than `MAX_ANCHORS` distinct beginnings all windows of
-    the documents are joined. Long documents are read in blocks, so no row grows with their length.
+    Words of an item without an id count as hit, but no item is listed for them. Long documents are
+    read in blocks, so no row grows with their length. The larger a benchmark, the more runs that only
+    begin like one of its windows are joined with them.
     """
     windows = benchmark_windows(benchmark, item_col, item_text_col)
-    sizes = {row["width"]: row["count"] for row in windows.groupBy("width").count().collect()}
-    found = [row["anchor"] for row in windows.select("anchor").distinct().limit(MAX_ANCHORS + 1).collect()]
-    anchors = found if len(found) <= MAX_ANCHORS else None
-    if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    widths = sorted(row["width"] for row in windows.select("width").distinct().collect()) or [WINDOW]
 
     row = [F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash")]
     words = docs.select(*row, normalised_words(text_col).alias("words"))
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1, F.lit(_BLOCK)))
     block = lambda at: F.struct(at.alias("first"), F.slice("words", at + 1, _BLOCK + WINDOW - 1).alias("words"))
     blocks = words.select("id", "text_hash", F.explode(F.transform(starts, block)).alias("block"))
-    runs = [_runs(F.col("block.words"), width, F.col("block.first"), anchors) for width in sorted(sizes) or [WINDOW]]
+    # A join with a single row, on a constant.
+    blocks = blocks.withColumn("one", F.lit(1)).join(F.broadcast(anchor_bits(windows).withColumn("one", F.lit(1))), "one")
+    words, first = F.col("block.words"), F.col("block.first")
+    places = {length: f"possible {length}" for length in {min(width, _ANCHOR) for width in widths}}
+    blocks = blocks.select("id", "text_hash", "block", *[_possible(words, length).alias(name) for length, name in places.items()])
+    runs = [_runs(words, width, first, F.col(places[min(width, _ANCHOR)])) for width in widths]
     found = (
         blocks.select("id", "text_hash", F.explode(F.concat(*runs)).alias("at"))
         .select("id", "text_hash", "at.*")
@@ -145,9 +156,12 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     `remove="spans"` keeps every document and cuts the passages found out of its text.
     """
     found = contamination(docs, benchmark, id_col, text_col).filter("contaminated" if remove == "documents" else "n_hit > 0")
-    found = found.select(F.col(id_col).alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("spans").alias("hit_spans")).distinct()
-    same = docs[id_col].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs[text_col]) == F.col("hit_hash"))
+    found = found.select(F.struct(F.col(id_col).alias("id"), F.col("text_hash").alias("hash")).alias("hit"), "spans").distinct()
+    # The documents' own columns are kept together in one, so their names can't clash with others.
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key"))
+    same = F.col("key.id").eqNullSafe(F.col("hit.id")) & (F.col("key.hash") == F.col("hit.hash"))
     if remove == "documents":
-        return docs.join(found, same, "left_anti")
-    cut = F.when(F.col("hit_spans").isNull(), docs[text_col]).otherwise(without_spans(text_col, "hit_spans"))
-    return docs.join(found, same, "left").withColumn(text_col, cut).select(docs.columns)
+        return rows.join(found, same, "left_anti").select("row.*")
+    rows = rows.join(found, same, "left").withColumn("text", F.col("row").getField(text_col))
+    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(without_spans("text", "spans"))
+    return rows.select(*[cut.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -116,6 +116,36 @@ def test_contamination_counts_words_of_overlapping_windows(spark):
     assert decontaminated(table, benchmark.limit(0)).count() == len(docs)
 
 
+def test_contamination_equals_a_direct_search(spark):
+    rng = random.Random(21)
+    # Few different words, so that runs often begin like a window and go on otherwise.
+    text = lambda n: " ".join(rng.choice(["ab", "Ab", "c", "d1", "é"]) for _ in range(n))
+    items = [(i, text(rng.choice([1, 3, 5, 12, 13, 14, 40]) if i % 9 else 30)) for i in range(60)] + [(None, text(15))]
+    items = [(i, t) for i, t in items if len(t.split()) > 4]
+    docs = [(i, text(rng.choice([0, 2, 12, 30, 300]))) for i in range(80)]
+    docs += [(100 + i, f"{text(980 + i)} {items[i][1]} {text(5)}") for i in range(20)]
+    lower = lambda t: t.replace("A", "a").split()
+    windows = [(i, tuple(w[k : k + 13])) for i, t in items for w in [lower(t)] for k in range(max(1, len(w) - 12))]
+    table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, hit_id string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: r for r in contamination(table, benchmark).collect()}
+    for i, t in docs:
+        words, hit, seen = lower(t), set(), set()
+        places = {}
+        for width in {len(w) for _, w in windows}:
+            for k in range(len(words) - width + 1):
+                places.setdefault(tuple(words[k : k + width]), []).append(k)
+        for item, window in windows:
+            for k in places.get(window, ()):
+                hit.update(range(k, k + len(window)))
+                seen |= {str(item)} - {"None"}
+        assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(words), len(hit), sorted(seen))
+    clean = decontaminated(table, benchmark)
+    assert clean.columns == table.columns and {r.doc_id for r in clean.collect()} == {i for i, r in found.items() if not r.contaminated}
+    assert decontaminated(table, benchmark, remove="spans").count() == len(docs)
+    assert contamination(table.limit(0), benchmark).count() == 0
+
+
 def test_personal_spans_and_redaction(spark):
     text = (
         "é mail ann.lee@mail.example.org, host 10.0.0.255 not 10.0.0.256, card 4111-1111 1111 1111 not 4111111111111112, "
