@@ -32,10 +32,13 @@ _LOGIN = re.compile(r"""://[^\s/@:"'<>]+:[^\s/@"'<>]+@[^\s"'<>]*[^\s"'<>.,;)]"""
 # A quoted credential ends at its closing quote, any other at white space or a quote that isn't within a word.
 _SECRET = re.compile(
     r"""(?:[ _-](?:access[ _-])?key)?\\?["'`]?(?:\s{0,3}[:=>]){1,3}\s{0,3}"""
-    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`|[“‘]([^”’\n]++)[”’]"""
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`|[“‘]([^“”‘’\n]++)[”’]"""
     r"""|\\?["'`]{0,3}((?:bearer\s|basic\s)?(?:[^\s"'`]|(?<=\w)["'`](?=\w))+))""",
     re.I,
 )
+# What code has and secrets outside quotes rarely do: brackets, and names joined by dots.
+_CODE = re.compile(r"[()\[\]{}<>$]|[A-Za-z_]\w{0,19}(?:\.[A-Za-z_]\w{0,19})+\Z")
+_MIXED = re.compile(r"[0-9]|[A-Za-z][!@#%^&*?+=~](?=\w)")
 _BEFORE_NUMBER = re.compile(
     r"""([ _-]?(?:number|num|no|nr|id|code)\b)?\.?["'`]?(?:((?:\s{0,3}[:=#>]){1,3})\s{0,3}|\s{1,3}(?:is\s{1,3})?)["'`(]?""", re.I
 )
@@ -96,16 +99,30 @@ def _iban_end(text: str, start: int) -> int | None:
     return None
 
 
+def _looks_secret(value: str, last: bool) -> bool:
+    """Whether a value outside quotes is a credential rather than code or prose.
+
+    It has 6 characters or more and a digit, or a symbol within it. A plain word of 8 letters or more
+    will do where it is the last one of its line.
+    """
+    if len(value) < 6 or _CODE.search(value):
+        return False
+    return bool(_MIXED.search(value)) or (last and len(value) >= 8 and value.isalpha())
+
+
 def _identifier(text: str, at: int, cue: str) -> tuple[int, int] | None:
     """The value that a cue ending before `at` announces.
 
-    A credential may be any text after a colon or an equals sign, without a comma or full stop at
-    its end. Other values are IBANs or hold digits: 4, or 6 where only white space leads to them.
+    A credential follows a colon or an equals sign. In quotes it may be any text, elsewhere it has to
+    look like one, and a comma or full stop at its end is left out. Other values are IBANs or hold digits: 4, or 6 where only white space leads to them.
     """
     if cue == "secret" and (m := _SECRET.match(text, at)):
         start, end = m.span(m.lastindex)
         if m.lastindex == 5:
             end = start + len(m[5].rstrip(".,;\\"))
+            last = text[m.end() : m.end() + 1] in ("", "\n", "\r")
+            if not _looks_secret(text[start:end].split()[-1] if start < end else "", last):
+                return None
         return (start, end) if start < end else None
     before = _BEFORE_NUMBER.match(text, at)
     if not before:
@@ -178,15 +195,20 @@ def redacted(text: str, spans: str) -> Column:
 
     Where spans overlap, the one that starts first names the replacement of all the text they cover.
     """
-    nothing = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("done"))
-
-    def replaced(so_far: Column, span: Column) -> Column:
-        plain = F.substring(F.col(text), (so_far["done"] + 1).cast("int"), (span["start"] - so_far["done"]).cast("int"))
-        mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.when(span["start"] >= so_far["done"], F.concat(so_far["out"], plain, mark)).otherwise(so_far["out"]).alias("out"),
-            F.greatest(so_far["done"], span["end"]).alias("done"),
-        )
-
-    rest = lambda s: F.concat(s["out"], F.substring(F.col(text), (s["done"] + 1).cast("int"), F.length(F.col(text))))
-    return F.when(F.size(spans) > 0, F.aggregate(F.col(spans), nothing, replaced, rest)).otherwise(F.col(text))
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([_without(text, spans) for text, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True)], pa.string())
+
+    return F.when(F.size(spans) > 0, clean(F.col(text), F.col(spans))).otherwise(F.col(text))
+
+
+def _without(text: str | None, spans: list[dict] | None) -> str | None:
+    if not text or not spans:
+        return text
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += text[done : span["start"]], f"<{span['kind'].upper()}>"
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])

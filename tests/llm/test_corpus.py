@@ -179,6 +179,38 @@ def test_announced_values_are_found_to_their_end():
         assert accounts(text) == []
 
 
+def test_code_and_prose_hold_no_credentials():
+    anchors = _anchors()
+    for text in (
+        "def login(user: str, password: str) -> None:", "token = tokenizer.next_token()", "api_key = os.environ['KEY']", "password=config.password,",
+        "The secret: never give up on it", "secret: practice makes perfect", "if token == other: pass", "<input type=password name=user>", "token: int = 3",
+    ):
+        assert [span for span in find_spans(text, anchors) if span[2] == "account"] == [], text
+
+
+def test_base_spans_equal_plain_expressions():
+    rng, anchors = random.Random(17), _anchors()
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}"
+    card, phone = r"[0-9](?:[ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]"
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    checks = {
+        "email": (email, lambda v: True), "ip": (ip, lambda v: all(int(part) <= 255 for part in v.split("."))),
+        "card": (card, lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))), "phone": (phone, lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "é", "@", ".", "-", " ", "+", "(", "1", "25", "0", "4111111111111111", "10.0.0.1"], k=rng.randrange(25)))
+        expected = [(m.start(), m.end(), kind) for kind, (pattern, valid) in checks.items() for m in re.finditer(pattern, text) if valid(m[0])]
+        assert sorted(span for span in find_spans(text, anchors) if span[2] in checks) == sorted(expected), text
+
+
+def test_many_cues_and_spans_take_linear_time(spark):
+    # An opening quote that nothing closes, and a long list of addresses that are made up for the test.
+    text = "token:“a " * 100_000 + "ann@mail.example " * 100_000
+    docs = spark.createDataFrame([(1, text)], DOCS).withColumn("spans", personal_spans("text"))
+    assert docs.select(redacted("text", "spans")).first()[0] == "token:“a " * 100_000 + "<EMAIL> " * 100_000
+
+
 def test_quality_ranks_held_out_documents(spark):
     rng = random.Random(9)
     good = [(i, prose(rng, rng.randrange(30, 300))) for i in range(200)]
