@@ -72,7 +72,7 @@ def start_waiting_streams(
     sites: DataFrame,
     run_dir: str,
     max_wait_s: int = MAX_WAIT_S,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start both streams; results and progress are kept in ``run_dir``, from where a restart goes on.

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import random
 
-from skyvane.streaming.common import run_available
+from skyvane.streaming.common import committed_children, run_available
 from skyvane.streaming.waiting_requests import start_waiting_streams, waiting_answers
 from tests import builders as b
 from tests.test_streaming import _deliver
@@ -50,5 +50,19 @@ def test_answers_depend_neither_on_order_nor_on_restarts(spark, scratch_dir):
     assert {row[1] for row in found} == {"stored", "waited", "no_payload"}
 
 
+def test_a_backlog_is_read_in_one_batch(spark, scratch_dir):
+    sources = [os.path.join(scratch_dir, name) for name in ("requests", "payloads")]
+    for source in sources:
+        os.makedirs(source)
+    staging, run_dir = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "run")
+    _deliver(b.payloads(spark, [b.payload(1, "hourly", 0, 0, 0, None)]), staging, sources[1], "payloads")
+    for i in range(3):
+        _deliver(b.weather_requests(spark, [{"request_id": i}]), staging, sources[0], f"requests-{i}")
+    for query in start_waiting_streams(spark, *sources, b.catalog(spark), b.sites(spark), run_dir):
+        run_available(query)
+    assert len(committed_children(spark, os.path.join(run_dir, "asked"), "batch_id=")) == 1
+    assert waiting_answers(spark, run_dir).count() == 3
+
+
 def test_nothing_read_gives_no_rows(spark, scratch_dir):
     assert waiting_answers(spark, scratch_dir).count() == 0
