@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from skyvane.llm.components import connected_components, merged, with_component_ids
 from skyvane.llm.prefilter import with_partner_flag
 from skyvane.llm.storage import discard, stored
-from skyvane.llm.words import shingle_set
+from skyvane.llm.words import shingle_set, texts_of
 
 COORDINATES = 64
 MATCHES = 32
@@ -51,7 +51,7 @@ def _sketch(width: int):
     @F.arrow_udf(_SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, nodes, postings = [], [], []
-        for text in texts.cast(pa.binary()).to_pylist():
+        for text in texts_of(texts):
             shingles = shingle_set(text, width)
             sizes.append(len(shingles))
             nodes.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
@@ -76,7 +76,7 @@ def _sketch(width: int):
 def _shingles(width: int):
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t, width).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array([shingle_set(t, width).tobytes() for t in texts_of(texts)], pa.binary())
 
     return shingles
 

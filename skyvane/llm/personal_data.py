@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyvane.llm.words import texts_of
+
 # Kinds of spans, in the order in which spans of equal start are listed.
 KINDS = ("email", "ip", "card", "phone", "login_url", "account")
 BASE_KINDS = KINDS[:4]
@@ -184,7 +186,7 @@ def personal_spans(text: str) -> Column:
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         anchors = _anchors()
         for texts in batches:
-            rows = (find_spans(text or "", anchors) for text in texts.to_pylist())
+            rows = (find_spans((text or b"").decode(), anchors) for text in texts_of(texts))
             yield pa.array([[{"kind": k, "start": s, "end": e} for s, e, k in row] for row in rows], _SPAN_TYPE)
 
     return spans(F.col(text))

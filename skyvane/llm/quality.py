@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from skyvane.llm.words import run_hashes, word_hashes
+from skyvane.llm.words import distinct, run_hashes, text_hashes, texts_of
 
 MAX_LABELLED = 20_000
 PAIRS_PER_DOCUMENT = 8
@@ -28,12 +28,11 @@ N_FEATURES = 11
 def features(text: bytes | None) -> list[float]:
     """Figures about a whole text; all are 0 for a null text or one without words."""
     text = text or b""
-    words = text.split()
-    if not words:
+    hashes = text_hashes(text)
+    if not len(hashes):
         return [0.0] * N_FEATURES
-    n, size = len(words), len(text)
+    n, size = len(hashes), len(text)
     share = lambda characters: (size - len(text.translate(None, characters))) / size
-    hashes = word_hashes(words)
     runs = run_hashes(hashes, 3)
     lines = [line for line in text.split(b"\n") if line.strip()]
     upper, lower = share(_UPPER), share(_LOWER)
@@ -44,8 +43,8 @@ def features(text: bytes | None) -> list[float]:
         min(1.0, size * share(_MARKS) / n),
         upper / (upper + lower) if upper + lower else 0.0,
         share(_DIGITS),
-        1 - len(np.unique(runs)) / len(runs) if len(runs) else 0.0,
-        1 - len(np.unique(hashes)) / n,
+        1 - len(distinct(runs)) / len(runs) if len(runs) else 0.0,
+        1 - len(distinct(hashes)) / n,
         1 - len(set(lines)) / len(lines),
         min(1.0, n / len(lines) / 100),
         sum(line.rstrip().endswith((b".", b"!", b"?", b'"', b":")) for line in lines) / len(lines),
@@ -54,7 +53,7 @@ def features(text: bytes | None) -> list[float]:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def _features(texts: pa.Array) -> pa.Array:
-    return pa.array([features(t) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
+    return pa.array([features(t) for t in texts_of(texts)], pa.list_(pa.float64()))
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,7 @@ class QualityRanker:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            x = np.array([features(t) for t in texts.cast(pa.binary()).to_pylist()]).reshape(-1, N_FEATURES)
+            x = np.array([features(t) for t in texts_of(texts)]).reshape(-1, N_FEATURES)
             return pa.array(self.probability(x))
 
         return score(F.col(text))

@@ -30,6 +30,7 @@ from skyvane.llm.packing import fitting, pack, sequences, token_encoder
 from skyvane.llm.personal_data import _anchors, find_spans, personal_spans, redacted
 from skyvane.llm.quality import fit_quality
 from skyvane.llm.url_lists import judged_captures
+from skyvane.llm.words import text_hashes
 
 DOCS = "doc_id long, text string"
 WORDS = [a + b + c for a, b, c in itertools.product("bdfglm", "aeiou", "nrst")]
@@ -222,6 +223,15 @@ def test_quality_ranks_held_out_documents(spark):
     assert len({r.s for r in docs.select(fit_quality(docs, labels.limit(0)).score("text").alias("s")).collect()}) == 1
 
 
+def test_word_hashes_of_a_text_follow_its_words():
+    words = [b"a", b"b", b"ab", b"ba", "\u00e9".encode(), b"x" * 70_000, b"x" * 70_001, b"y" * 65_535]
+    order = random.Random(4).choices(range(len(words)), k=300)
+    text = b" " + b"".join(words[i] + random.Random(i).choice([b" ", b"\n", b"\t\v", b"\r\n "]) for i in order)
+    hashes = text_hashes(text).tolist()
+    assert len(hashes) == len(text.split()) and len(set(zip(order, hashes, strict=True))) == len(set(hashes)) == len(words)
+    assert not len(text_hashes(b"")) and not len(text_hashes(b" \n" * 50_000))
+
+
 def test_sequences_are_full_and_hold_every_token_once():
     rng = random.Random(2)
     lengths = [1, 2048, 5000] + [min(9000, int(rng.lognormvariate(6, 1.3)) + 1) for _ in range(900)]
