@@ -7,6 +7,7 @@ weights are learned from such pairs; the threshold is a quantile of the scores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from skyvane.llm.prefilter import with_partner_flag
+from skyvane.llm.storage import discard, stored
 from skyvane.llm.words import distinct, run_hashes, text_hashes, texts_of
 
-MAX_LABELLED = 20_000
-PAIRS_PER_DOCUMENT = 8
+GROUP = 1000
 THRESHOLD = 0.3
 _UPPER, _LOWER, _DIGITS = (bytes(range(ord(a), ord(b) + 1)) for a, b in ("AZ", "az", "09"))
 _SYMBOLS, _MARKS = b"#*$%&|<>{}[]=\\^~_", b"!?"
@@ -83,55 +85,76 @@ class QualityRanker:
         return score(F.col(text))
 
 
-def fit_pairs(x: np.ndarray, good: np.ndarray, seed: int = 7, penalty: float = 1e-3) -> QualityRanker:
+def _comparing(mean: np.ndarray, scale: np.ndarray, weights: np.ndarray):
+    """Sums over all pairs of a good and a bad document of one group: their number, the loss's slope and its curvature."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + N_FEATURES + N_FEATURES**2)
+        for batch in batches:
+            for values in batch.column(0):
+                rows = values.values.to_numpy().reshape(-1, 1 + N_FEATURES)
+                z, is_good = (rows[:, 1:] - mean) / scale, rows[:, 0] == 1
+                good, bad = z[is_good], z[~is_good]
+                wrong = 1 / (1 + np.exp(np.clip(np.subtract.outer(good @ weights, bad @ weights), -500, 500)))
+                unsure = wrong * (1 - wrong)
+                slope = bad.T @ wrong.sum(axis=0) - good.T @ wrong.sum(axis=1)
+                across = good.T @ unsure @ bad
+                curve = (good.T * unsure.sum(axis=1)) @ good + (bad.T * unsure.sum(axis=0)) @ bad - across - across.T
+                total += np.concatenate([[wrong.size], slope, curve.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["sums"])
+
+    return compared
+
+
+def fit_pairs(groups: DataFrame, mean: np.ndarray, scale: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Weights that minimise the logistic loss on differences between good and bad documents.
 
-    Each document of the rarer kind meets `PAIRS_PER_DOCUMENT` others, and at least 50,000 pairs
-    are drawn. The threshold is the score quantile at the share of bad documents. With one kind of
-    document only there is nothing to prefer: all weights are 0.
+    `groups` has a column `rows`: for each document of a group its label, 1 or 0, and its features. Every
+    document meets all those of the other kind in its group. Tasks return sums of fixed size.
     """
-    mean, scale = (x.mean(axis=0), x.std(axis=0) + 1e-6) if len(x) else (np.zeros(N_FEATURES), np.ones(N_FEATURES))
-    z, weights = (x - mean) / scale, np.zeros(N_FEATURES)
-    best, worst = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(best) or not len(worst):
-        return QualityRanker(mean, scale, weights, 0.0)
-    rng, n = np.random.default_rng(seed), max(50_000, PAIRS_PER_DOCUMENT * min(len(best), len(worst)))
-    pairs = z[rng.choice(best, n)] - z[rng.choice(worst, n)]
+    weights = np.zeros(N_FEATURES)
     for _ in range(30):
-        wrong = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
-        slope = penalty * weights - pairs.T @ wrong / n
-        curve = (pairs * (wrong * (1 - wrong))[:, None]).T @ pairs / n + penalty * np.eye(N_FEATURES)
+        sums = groups.select("rows").mapInArrow(_comparing(mean, scale, weights), "sums array<double>").toArrow()
+        n, *sums = np.sum(sums["sums"].to_pylist(), axis=0)
+        if not n:
+            break
+        slope = penalty * weights + np.array(sums[:N_FEATURES]) / n
+        curve = np.reshape(sums[N_FEATURES:], (N_FEATURES, N_FEATURES)) / n + penalty * np.eye(N_FEATURES)
         step = np.linalg.solve(curve, slope)
         weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
-    ranks = np.sort(z @ weights)
-    cut = len(worst)
-    return QualityRanker(mean, scale, weights, float(ranks[cut - 1 : cut + 1].mean()))
+    return weights
 
 
 def fit_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    label_col: str = "quality",
-    max_labelled: int = MAX_LABELLED,
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> QualityRanker:
-    """Learns from labelled documents: 1 is good, 0 is bad; other labels and null ids are left out.
+    """Learns from all labelled documents: 1 is good, 0 is bad; other labels and null ids are left out.
 
-    At most `max_labelled` labelled ids are used, chosen by a hash of the id, and only the figures
-    about their texts reach the driver. An id with both labels counts as bad. No labelled document
+    Documents are compared in groups of about `GROUP`, which a hash of the id forms. The threshold is
+    the score quantile at the share of bad documents, to a 100,000th of all. An id with both labels
+    counts as bad. With one kind of document only there is nothing to prefer, and no labelled document
     gives a ranker that scores all texts alike.
     """
-    chosen = (
-        labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        .groupBy(F.col(id_col).alias("id"))
-        .agg(F.min(label_col).alias("label"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_labelled)
-    )
+    known = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", _features("text").alias("x")).toArrow().sort_by("id")
-    x = np.array(rows["x"].to_pylist()).reshape(-1, N_FEATURES)
-    return fit_pairs(x, rows["label"].to_numpy() == 1)
+    texts = with_partner_flag(texts, F.xxhash64("id"), known, F.xxhash64("id"), "possible").filter("possible")
+    rows = stored(texts.select("id", _features("text").alias("x")).join(known, "id"))
+
+    x = [F.get("x", F.lit(i)) for i in range(N_FEATURES)]
+    n, n_bad, *moments = rows.agg(F.count("*"), F.count_if(F.col("label") == 0), *map(F.avg, x), *map(F.stddev_pop, x)).first()
+    if not 0 < n_bad < n:
+        discard(rows)
+        return QualityRanker(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 0.0)
+    mean, scale = np.array(moments[:N_FEATURES]), np.array(moments[N_FEATURES:]) + 1e-6
+    group = F.pmod(F.xxhash64("id", F.lit("group")), F.lit(-(-n // GROUP)))
+    labelled = F.concat(F.array(F.col("label").cast("double")), "x")
+    groups = stored(rows.groupBy(group.alias("group")).agg(F.flatten(F.collect_list(labelled)).alias("rows")))
+    weights = fit_pairs(groups, mean, scale)
+    rank = sum((v - float(m)) * float(w / s) for v, m, s, w in zip(x, mean, scale, weights, strict=True))
+    around = [(n_bad - 0.5) / n, (n_bad + 0.5) / n]
+    quantile = np.mean(rows.agg(F.percentile_approx(rank, around, 100_000)).first()[0])
+    discard(rows, groups)
+    return QualityRanker(mean, scale, weights, float(quantile))

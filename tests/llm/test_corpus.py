@@ -223,6 +223,16 @@ def test_quality_ranks_held_out_documents(spark):
     assert len({r.s for r in docs.select(fit_quality(docs, labels.limit(0)).score("text").alias("s")).collect()}) == 1
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Only the last 300 ids by hash are bad, so any choice of the first ones by hash would have one kind of label.
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("hash"))
+    bad = F.col("hash") >= docs.orderBy(F.desc("hash")).limit(300).agg(F.min("hash")).first()[0]
+    docs = docs.select("doc_id", F.when(bad, "%%% ### 111 %%%").otherwise("A plain sentence of words.").alias("text"), (~bad).cast("int").alias("quality"))
+    scores = docs.withColumn("score", fit_quality(docs, docs).score("text")).groupBy("quality").agg(F.max("score"), F.min("score"))
+    (_, worst, _), (_, _, best) = sorted(scores.collect())
+    assert worst < best
+
+
 def test_word_hashes_of_a_text_follow_its_words():
     words = [b"a", b"b", b"ab", b"ba", "\u00e9".encode(), b"x" * 70_000, b"x" * 70_001, b"y" * 65_535]
     order = random.Random(4).choices(range(len(words)), k=300)
