@@ -162,3 +162,14 @@ def test_wide_tables_and_records_of_every_resolution(spark):
     assert records[1]["data"] == [{"date": "2026-04-22 00:00:00", "temperature_2m_max": 31.5, "sunrise": START + 100, "sunset": None}]
     assert records[2]["data"] == [{"date": "2026-04-22 00:00:00", "temperature_2m": 26.5, "wind_speed_10m": None}]
     assert records[3] == {"status": "error", "reason": "no_payload"}
+
+
+def test_long_records_come_before_short_ones(spark):
+    longer = b.payload(2, "hourly", START, START + 9 * HOUR, HOUR, [(None, [20.0] * 9, None), (None, None, None)], past_days=1)
+    malformed = b.payload(3, "hourly", START, START + 99 * HOUR, HOUR, [(None, [20.0], None), (None, None, None)], past_days=2)
+    asked = [{"request_id": i, "past_days": [None, "1", "2", "3", "x"][i % 5]} for i in range(200)]
+    records = export_weather_records(*_tables(spark, asked, [_hourly(1), longer, malformed]))
+    steps = F.size(F.split("record", '"date"')) - 1
+    parts = records.select(steps).rdd.glom().map(lambda rows: [r[0] for r in rows]).collect()
+    assert sum(map(len, parts)) == 200 and {n for part in parts for n in part} == {0, 2, 9}
+    assert parts == [sorted(part, reverse=True) for part in parts]
