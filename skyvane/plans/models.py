@@ -15,8 +15,10 @@ from __future__ import annotations
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -24,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.functions.times import seconds_between
+from skyvane.llm.storage import stored
 from skyvane.operators.predictions import MODELS, PREDICTED_VARIABLES
 from skyvane.plans.accuracy import site_observations
 
 FEATURES = ["lat", "lon", "hour_sin", "hour_cos", "doy_sin", "doy_cos"]
 SEED = 7
+# Fits that run side by side; each is a row of short jobs that leave most cores idle.
+PARALLEL_FITS = 4
 
 
 def _regressor(model: str, label: str, prediction: str):
@@ -53,13 +58,17 @@ def with_features(df: DataFrame) -> DataFrame:
 
 
 def site_history(payloads: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per site and observed local hour: features and the four observed values."""
+    """One row per site and observed local hour: features and the four observed values.
+
+    The rows are stored, since training and scoring read them many times and
+    the payloads are far larger.
+    """
     obs = site_observations(payloads, catalog, sites)
     wide = obs.groupBy("site_ord", "province", "local_ts").agg(
         *[F.max(F.when(F.col("variable") == v, F.col("value"))).alias(v) for v in PREDICTED_VARIABLES]
     )
     located = wide.join(sites.select("site_ord", "lat", "lon"), "site_ord")
-    return with_features(located)
+    return stored(with_features(located))
 
 
 def fit_models(history: DataFrame) -> dict[tuple[str, str], PipelineModel]:
@@ -68,22 +77,23 @@ def fit_models(history: DataFrame) -> dict[tuple[str, str], PipelineModel]:
     A variable with no observed hour gets no models; scoring then gives
     null predictions for it.  The assembled history is persisted for the
     twelve fits (lost blocks are recomputed from lineage) and released
-    afterwards.
+    afterwards.  The slowest kind of model is fitted first, some at a time.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     assembled = assembler.transform(history).persist()
-    fitted = {}
+
+    def fit(variable: str, model: str) -> PipelineModel:
+        rows = assembled.where(F.col(variable).isNotNull())
+        return Pipeline(stages=[_regressor(model, variable, f"{variable}_{model}")]).fit(rows)
+
     try:
-        for variable in PREDICTED_VARIABLES:
-            rows = assembled.where(F.col(variable).isNotNull())
-            if rows.isEmpty():
-                continue
-            for model in MODELS:
-                pipeline = Pipeline(stages=[_regressor(model, variable, f"{variable}_{model}")])
-                fitted[(variable, model)] = pipeline.fit(rows)
+        seen = assembled.agg(*[F.count(v).alias(v) for v in PREDICTED_VARIABLES]).first()
+        wanted = [(v, m) for m in sorted(MODELS, key=lambda m: m != "GBT") for v in PREDICTED_VARIABLES if seen[v]]
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            fits = {key: pool.submit(inheritable_thread_target(history.sparkSession)(fit), *key) for key in wanted}
+            return {(v, m): fits[v, m].result() for v in PREDICTED_VARIABLES for m in MODELS if (v, m) in fits}
     finally:
         assembled.unpersist()
-    return fitted
 
 
 def train_forecast_models(

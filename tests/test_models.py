@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyvane.functions.times import parse_prediction_hour
 from skyvane.operators.predictions import MODELS, PREDICTED_VARIABLES
-from skyvane.plans.models import apply_models, fit_models, forecast_hours, load_forecast_models, model_scores, score_rows, train_forecast_models, with_features
+from skyvane.plans.models import apply_models, fit_models, forecast_hours, load_forecast_models, model_scores, score_rows, site_history, train_forecast_models, with_features
 
 from skyvane.sources.tables import CATALOG_SCHEMA
 from tests import builders
@@ -82,3 +82,12 @@ def test_saved_models_forecast_later_hours(spark, scratch_dir):
     assert len(rows) == 3 * 15 and min(found) == "2026-02-01 22:00:00" and max(found) == "2026-02-02 12:00:00"
     assert found["2026-02-02 00:00:00"].temperature_2m_GBT > 23 and found["2026-02-02 12:00:00"].temperature_2m_GBT < 17
     assert found[max(found)].wind_speed_10m_GBT is None
+
+
+def test_site_history_is_read_from_a_table_of_its_own(spark):
+    archive = builders.payloads(
+        spark, [builders.payload(1, "hourly", 0, 7200, 3600, [(None, [20.0, 21.0], None), (None, None, None)], dataset="archive")]
+    )
+    history = site_history(archive, builders.catalog(spark), builders.sites(spark))
+    assert sorted(r.temperature_2m for r in history.collect()) == [20.0, 21.0]
+    assert history.inputFiles()
