@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 GROUP = 32
 MARGIN = 64
-# Words that a worker remembers; they take some 100 MB.
+# Words that a task remembers; they take some 100 MB.
 MAX_CACHED_CHUNKS = 500_000
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,20 +37,25 @@ _LONG_SPACE = re.compile(rf"([^\S\x1C-\x1F]{{{_LONG},}})")
 
 
 @functools.cache
+def _encoding(path: str, added: tuple[tuple[str, int], ...]):
+    import tiktoken
+
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
+
+
 def token_encoder(path: str, added: tuple[tuple[str, int], ...] = ()) -> Callable[[list[str]], list[bytes]]:
     """Encodes texts to little-endian unsigned 32-bit ids with the byte-level BPE ranks at `path`.
 
     The split pattern never joins a word with white space after it, so texts are encoded word by
-    word, each with the white space before it, and repeated words come from a bounded cache that a
-    worker keeps from task to task. Texts with rarer kinds of white space are encoded whole, and so
-    are those that hold one of the `added` tokens (string, id), which get their own ids. Other
-    strings that look like special tokens are ordinary text.
+    word, each with the white space before it, and repeated words come from a bounded cache. The
+    cache goes with the encoder, since the worker lives on and later tasks need the memory. Texts with
+    rarer kinds of white space are encoded whole, and so are those that hold one of the `added`
+    tokens (string, id), which get their own ids. Other strings that look like special tokens are
+    ordinary text.
     """
-    import tiktoken
-
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
+    encoding = _encoding(path, added)
 
     class Known(dict):
         def __missing__(self, chunk: str) -> bytes:

@@ -70,9 +70,13 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def texts_of(column: pa.Array) -> Iterator[bytes | None]:
-    """The texts of a column as UTF-8, of which few are copied at a time."""
+    """The texts of a column as UTF-8, of which few are copied at a time.
+
+    Memory that earlier columns took and Arrow still holds goes back to the system at the end.
+    """
     for start in range(0, len(column), 256):
         yield from column.slice(start, 256).cast(pa.binary()).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -12,6 +12,7 @@ import os
 import random
 import re
 import textwrap
+import weakref
 import zlib
 from collections import Counter
 
@@ -295,6 +296,14 @@ def test_very_long_white_space_has_the_tokenizers_ids():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_forgotten_with_the_encoder():
+    encode = token_encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    assert len(encode(["some words"])) == 1
+    alive = weakref.ref(encode)
+    del encode
+    assert alive() is None
+
+
 def test_line_rules_drop_lines_and_judge_the_rest(spark):
     rng = random.Random(4)
     good = prose(rng, 60)
