@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyvane.functions.geo import haversine_km, parse_number
-from skyvane.functions.times import epoch_to_local, extract_hour, parse_day_first, parse_prediction_hour
+from skyvane.functions.times import epoch_to_local, extract_hour, local_steps, parse_day_first, parse_prediction_hour
 
 
 def _one(spark, expr, value, ddl="x string"):
@@ -86,6 +86,20 @@ def test_local_time_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Bangkok"])
+@pytest.mark.parametrize("step_s, n", [(0, 1), (900, 300), (3600, 72), (86_400, 5), (90_000, 5)])
+def test_steps_of_an_axis_are_evenly_spaced_in_every_session_zone(spark, zone, step_s, n):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    start = 1_772_841_600  # 2026-03-07 00:00 UTC; New York's clocks change a day later
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        axis = spark.createDataFrame([(start, 25_200, step_s, n)], "start long, off long, step long, n long")
+        times = axis.select(local_steps(*map(F.col, axis.columns)).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert times == [dt.datetime(2026, 3, 7, 7) + dt.timedelta(seconds=i * step_s) for i in range(n)]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [("2024-01-01 10:00:00", dt.datetime(2024, 1, 1, 10)), ("2024-01-01T10:00:00", dt.datetime(2024, 1, 1, 10)),

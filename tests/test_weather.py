@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from skyvane.operators.payloads import expand_valid_series
 from skyvane.plans.weather import (
     answered_requests,
     current_conditions_wide,
@@ -98,6 +99,19 @@ def test_series_rows_and_null_step_rows(spark):
     assert {(r["request_id"], r["variable"]) for r in kept} == {(1, "precipitation")}
 
 
+def test_integer_values_keep_every_digit(spark):
+    big = 2**53 + 1  # has no exact double
+    day = b.payload(1, "daily", START, START + 2 * 86400, 86400, [(None, [30.0, 31.0], None), (None, None, [big, None]), (None, None, None)])
+    reqs, pays, cat, sites = _tables(spark, [{"request_id": 1, "resolution": "daily"}], [day])
+    expected = {
+        (dt.datetime(2026, 4, 22), "temperature_2m_max", 30.0, None), (dt.datetime(2026, 4, 23), "temperature_2m_max", 31.0, None),
+        (dt.datetime(2026, 4, 22), "sunrise", None, big), (dt.datetime(2026, 4, 23), "sunrise", None, None),
+        (dt.datetime(2026, 4, 22), "sunset", None, None), (dt.datetime(2026, 4, 23), "sunset", None, None),
+    }
+    for rows in (weather_series(reqs, pays, cat, sites), select_fields(reqs, pays, cat, sites), expand_valid_series(pays, cat)):
+        assert set(map(tuple, rows.select("local_ts", "variable", "value", "int_value").collect())) == expected
+
+
 def test_plan_fetches_freshness_boundary(spark):
     fetched = dt.datetime(2026, 4, 22, 10, 0, 0)
     reqs, pays, cat, sites = _tables(
