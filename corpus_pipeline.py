@@ -14,7 +14,7 @@ from skyvane.llm.decontamination import decontaminated
 from skyvane.llm.jobs import added_tokens, tokenizer_file
 from skyvane.llm.near_duplicates import deduplicated
 from skyvane.llm.packing import pack
-from skyvane.llm.personal_data import personal_spans, redacted
+from skyvane.llm.personal_data import redacted
 from skyvane.llm.quality import THRESHOLD, fit_quality
 from skyvane.llm.storage import stored
 
@@ -37,8 +37,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind, and counts the characters anew."""
-    found = docs.withColumn("text", F.struct("text", personal_spans("text").alias("spans")))
-    clean = found.withColumn("text", redacted("text.text", "text.spans"))
+    clean = docs.withColumn("text", redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 

@@ -192,25 +192,38 @@ def personal_spans(text: str) -> Column:
     return spans(F.col(text))
 
 
-def redacted(text: str, spans: str) -> Column:
+def redacted(text: str, spans: str | None = None) -> Column:
     """A text column with each span replaced by its kind in capitals, as in `<EMAIL>`.
 
     Where spans overlap, the one that starts first names the replacement of all the text they cover.
+    Without `spans`, those of `personal_spans` are found and replaced in one pass, so that each text
+    goes to one Python worker, once.
     """
+    if spans is None:
+
+        @F.arrow_udf("string")
+        def found_and_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            anchors = _anchors()
+            for texts in batches:
+                rows = (t if t is None else t.decode() for t in texts_of(texts))
+                yield pa.array([_without(t, find_spans(t, anchors)) if t else t for t in rows], pa.string())
+
+        return found_and_clean(F.col(text))
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([_without(text, spans) for text, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True)], pa.string())
+        rows = ([(s["start"], s["end"], s["kind"]) for s in row or []] for row in found.to_pylist())
+        return pa.array([_without(text, spans) for text, spans in zip(texts.to_pylist(), rows, strict=True)], pa.string())
 
     return F.when(F.size(spans) > 0, clean(F.col(text), F.col(spans))).otherwise(F.col(text))
 
 
-def _without(text: str | None, spans: list[dict] | None) -> str | None:
+def _without(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:
     if not text or not spans:
         return text
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += text[done : span["start"]], f"<{span['kind'].upper()}>"
-        done = max(done, span["end"])
+    for start, end, kind in spans:
+        if start >= done:
+            parts += text[done:start], f"<{kind.upper()}>"
+        done = max(done, end)
     return "".join([*parts, text[done:]])

@@ -164,6 +164,20 @@ def test_personal_spans_and_redaction(spark):
     assert [rows[4].text[s.start : s.end] for s in rows[4].spans] == ["b@c.d", "1.2.3.4", "5.6.7.8"]
 
 
+def test_pipeline_finds_and_redacts_in_one_pass(spark, capsys):
+    import corpus_pipeline
+
+    # The address and the host are made up for the test.
+    texts = ["é ann@mail.example on 10.0.0.1, https://ann:pw1@example.org/x", None, "", "nothing here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    clean = corpus_pipeline.redact_personal_data(spark, docs, "")
+    expected = docs.withColumn("spans", personal_spans("text")).select("doc_id", redacted("text", "spans").alias("text"))
+    assert sorted(clean.collect()) == sorted(expected.collect())
+    capsys.readouterr()
+    clean.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_announced_values_are_found_to_their_end():
     # All values are made up for the test.
     key, token = "Zk9+/" * 40 + "==", "eyJhbGciOi.eyJzdWIiOi" + "Qx7" * 30 + ".s_g-n"
