@@ -16,7 +16,7 @@ import json
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
@@ -139,23 +139,31 @@ def load_forecast_models(spark: SparkSession, model_dir: str) -> dict[tuple[str,
     return {(r["variable"], r["model"]): PipelineModel.load(r["model_path"]) for r in saved.collect()}
 
 
-def forecast_hours(fitted: dict[tuple[str, str], PipelineModel], sites: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """The wide prediction table for every site and each local hour from ``first`` to ``last``."""
-    bounds = [F.lit(hour.isoformat(sep=" ")).cast("timestamp_ntz") for hour in (first, last)]
-    hours = F.explode(F.sequence(*bounds, F.expr("INTERVAL 1 HOUR")))
-    return apply_models(fitted, with_features(sites.select("site_ord", "province", "lat", "lon", hours.alias("local_ts"))))
+def calendar_grid(sites: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """Every site and calendar moment (day of year and time of day) from ``first`` to ``last``, with its ``hours``.
+
+    The features tell no year, so the hours of one moment have the same ones.
+    There are at most 8,784 moments, however many years the hours span.
+    """
+    spark = sites.sparkSession
+    start = F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz")
+    hours = spark.range(max(0, (last - first) // timedelta(hours=1) + 1)).select(F.timestamp_add("HOUR", "id", start).alias("local_ts"))
+    moment = ["day", "hour"]
+    # An explicit number keeps adaptive execution from scoring all these short rows in one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = hours.withColumns({"day": F.dayofyear("local_ts"), "hour": F.hour("local_ts")}).repartition(tasks, *moment)
+    moments = dealt.groupBy(*moment).agg(F.min("local_ts").alias("local_ts"), F.collect_list("local_ts").alias("hours"))
+    return with_features(moments.crossJoin(F.broadcast(sites.select("site_ord", "province", "lat", "lon"))))
 
 
-def hour_grid(history: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every site and every local hour from the first to the last observed hour.
+def forecast_hours(fitted: dict[tuple[str, str], PipelineModel], sites: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The wide prediction table for every site and each local hour from ``first`` to ``last``.
 
-    Each site row generates its hours with ``sequence``; the bounds come from
-    a scalar subquery, so no join builds the grid.
+    Each site is scored once for each calendar moment, and the predictions are
+    repeated for all hours that share it.
     """
-    bounds = history.select(F.struct(F.min("local_ts").alias("lo"), F.max("local_ts").alias("hi"))).scalar()
-    hours = F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 1 HOUR"))
-    grid = sites.select("site_ord", "province", "lat", "lon", F.explode(hours).alias("local_ts"))
-    return with_features(grid)
+    scored = score_rows(fitted, calendar_grid(sites, first, last))
+    return prediction_table(scored.withColumn("local_ts", F.explode("hours")))
 
 
 def score_rows(fitted: dict[tuple[str, str], PipelineModel], rows: DataFrame) -> DataFrame:
@@ -171,12 +179,16 @@ def score_rows(fitted: dict[tuple[str, str], PipelineModel], rows: DataFrame) ->
 
 
 def apply_models(fitted: dict[tuple[str, str], PipelineModel], grid: DataFrame) -> DataFrame:
-    """The wide prediction table: province, datetime text and the twelve model columns.
+    """The wide prediction table for the sites and hours of ``grid``."""
+    return prediction_table(score_rows(fitted, grid))
+
+
+def prediction_table(scored: DataFrame) -> DataFrame:
+    """Scored rows as the wide prediction table: province, datetime text and the twelve model columns.
 
     The zoneless hour is rendered with a string cast, which never shifts it
     the way zone-aware formatting can inside a daylight-saving gap.
     """
-    scored = score_rows(fitted, grid)
     columns = [f"{v}_{m}" for v in PREDICTED_VARIABLES for m in MODELS]
     return scored.select(
         "province",
@@ -188,7 +200,11 @@ def apply_models(fitted: dict[tuple[str, str], PipelineModel], grid: DataFrame)
 def forecast_with_trained_models(payloads: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
     """Train on the site history, then predict every site and hour of its span."""
     history = site_history(payloads, catalog, sites)
-    return apply_models(fit_models(history), hour_grid(history, sites))
+    first, last = history.agg(F.min("local_ts"), F.max("local_ts")).first()
+    fitted = fit_models(history)
+    if first is None:
+        return apply_models(fitted, history)
+    return forecast_hours(fitted, sites, first, last)
 
 
 def model_scores(scored: DataFrame) -> DataFrame:

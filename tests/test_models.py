@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyvane.functions.times import parse_prediction_hour
 from skyvane.operators.predictions import MODELS, PREDICTED_VARIABLES
-from skyvane.plans.models import apply_models, fit_models, forecast_hours, load_forecast_models, model_scores, score_rows, site_history, train_forecast_models, with_features
+from skyvane.plans.models import apply_models, calendar_grid, fit_models, forecast_hours, load_forecast_models, model_scores, score_rows, site_history, train_forecast_models, with_features
 
 from skyvane.sources.tables import CATALOG_SCHEMA
 from tests import builders
@@ -84,6 +84,17 @@ def test_saved_models_forecast_later_hours(spark, scratch_dir):
     assert found[max(found)].wind_speed_10m_GBT is None
 
 
+def test_long_spans_are_scored_once_for_each_calendar_moment_by_many_tasks(spark):
+    first, last = dt.datetime(2023, 12, 30, 20, 30), dt.datetime(2026, 3, 1, 5, 30)
+    assert calendar_grid(builders.sites(spark), first, last).count() == 3 * 366 * 24
+    rows = forecast_hours({}, builders.sites(spark), first, last)
+    n_hours = (last - first) // dt.timedelta(hours=1) + 1
+    found = rows.groupBy("province").agg(F.count("*"), F.countDistinct("datetime"), F.min("datetime"), F.max("datetime")).collect()
+    assert [tuple(row)[1:] for row in found] == [(n_hours, n_hours, "2023-12-30 20:30:00", "2026-03-01 05:30:00")] * 3
+    assert rows.rdd.getNumPartitions() > 1
+    assert forecast_hours({}, builders.sites(spark), last, first).count() == 0
+
+
 def test_site_history_is_read_from_a_table_of_its_own(spark):
     archive = builders.payloads(
         spark, [builders.payload(1, "hourly", 0, 7200, 3600, [(None, [20.0, 21.0], None), (None, None, None)], dataset="archive")]
